@@ -1,0 +1,82 @@
+"""Per client and order day state from which period features are rebuilt.
+
+Each micro-batch of order lines is reduced to one row per client and order day
+holding mergeable partial aggregates: line count, exact decimal sales with the
+sum of any non-finite values, invoice-lag sum and count, and the sets of
+channels, branches, products and invoice days with a flag for a null among
+them.  Rows for the same client and day from several batches merge by adding
+and uniting, so the state never needs raw lines again and late lines simply
+add to their own day.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from churnlens.functions.arithmetic import amount, is_finite
+from churnlens.functions.periods import period_end
+from churnlens.operators.panel import PANEL_FEATURES
+
+_SETS = {
+    "order_channel": "channels",
+    "branch_id": "branches",
+    "product_id": "products",
+    "date_invoice": "invoices",
+}
+
+
+def day_deltas(joined_lines: DataFrame) -> DataFrame:
+    """Partial aggregates of typed, joined lines per client and order day."""
+    aggs = [
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(amount("sales_net")).cast("decimal(38,2)").alias("sales_dec"),
+        F.sum(F.when(~is_finite("sales_net"), F.col("sales_net"))).alias("sales_nonfinite"),
+        F.sum(F.datediff("date_invoice", "date_order")).cast("long").alias("lag_sum"),
+        F.count("date_invoice").alias("lag_n"),
+    ]
+    for src, name in _SETS.items():
+        aggs += [F.collect_set(src).alias(name), F.max(F.col(src).isNull().cast("int")).alias(f"{name}_null")]
+    return joined_lines.groupBy("client_id", "date_order").agg(*aggs)
+
+
+def merge_days(deltas: DataFrame) -> DataFrame:
+    """Merge partial rows of the same client and day from several batches."""
+    aggs = [
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("sales_dec").cast("decimal(38,2)").alias("sales_dec"),
+        F.sum("sales_nonfinite").alias("sales_nonfinite"),
+        F.sum("lag_sum").alias("lag_sum"),
+        F.sum("lag_n").alias("lag_n"),
+    ]
+    for name in _SETS.values():
+        aggs += [F.array_distinct(F.flatten(F.collect_list(name))).alias(name), F.max(f"{name}_null").alias(f"{name}_null")]
+    return deltas.groupBy("client_id", "date_order").agg(*aggs)
+
+
+def periods_from_days(days: DataFrame, period: str = "3mo") -> DataFrame:
+    """Period features from merged day state; each client's first order day is left out."""
+    w = Window.partitionBy("client_id").orderBy("date_order")
+    gapped = (
+        days.withColumn("order_time", F.datediff("date_order", F.lag("date_order").over(w)))
+        .where(F.col("order_time").isNotNull())
+        .withColumn("date", period_end("date_order", period))
+    )
+    decimal_total = F.sum("sales_dec").cast("double")
+    non_finite = F.sum("sales_nonfinite")
+    sales = F.when(non_finite.isNotNull(), non_finite + F.coalesce(decimal_total, F.lit(0.0))).otherwise(decimal_total)
+    lag_n = F.sum("lag_n")
+
+    def count_of(name: str):
+        return (F.size(F.array_distinct(F.flatten(F.collect_list(name)))) + F.max(f"{name}_null")).cast("long")
+
+    return gapped.groupBy("client_id", "date").agg(
+        sales.alias("sales_net"),
+        (F.sum(F.col("order_time") * F.col("n_lines")) / F.sum("n_lines")).cast("long").alias("order_time"),
+        count_of("channels").alias("n_channels"),
+        count_of("branches").alias("n_branches"),
+        count_of("products").alias("n_products"),
+        count_of("invoices").alias("n_order"),
+        F.when(lag_n > 0, F.sum("lag_sum") / lag_n).cast("long").alias("payment_time"),
+    ).select("client_id", "date", *PANEL_FEATURES)
+
