@@ -21,7 +21,8 @@ def parse_day(col: str | Column, dtype: T.DataType | None = None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if dtype is not None and not isinstance(dtype, T.StringType):
         return c.cast("date")
-    return F.when(c.rlike(DAY_TEXT_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    # The pattern fixes the shape; the cast then reads it and rejects impossible days.
+    return F.when(c.rlike(DAY_TEXT_PATTERN), c.try_cast("date"))
 
 
 def day_text_problem(col: str | Column) -> Column:

@@ -1,0 +1,19 @@
+"""Partition-count guard for inputs that arrive in too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits.
+
+    A large input arrives as many files and row groups and is left as it is; a
+    file stored as one row group would otherwise put all line-level work into
+    a single task.  The check is made while planning and runs no job.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -1,12 +1,16 @@
-"""Per client and order day state from which period features are rebuilt.
-
-Each micro-batch of order lines is reduced to one row per client and order day
-holding mergeable partial aggregates: line count, exact decimal sales with the
-sum of any non-finite values, invoice-lag sum and count, and the sets of
-channels, branches, products and invoice days with a flag for a null among
-them.  Rows for the same client and day from several batches merge by adding
-and uniting, so the state never needs raw lines again and late lines simply
-add to their own day.
+"""Per client and order day partial aggregates, and period features built from them.
+
+Order lines are reduced to one row per client and order day holding mergeable
+partial aggregates: line count, exact decimal sales with the sum of any
+non-finite values, invoice-lag sum and count, and the sets of channels,
+branches, products and invoice days with a flag for a null among them.
+
+This is the only step that touches line-level data in the feature build: it is
+a partial aggregate, so each map task sends at most one row per client and day
+it saw, and a client that owns a third of all lines reaches the shuffle as a few
+rows per order day.  Everything after it (order gaps, period features, joins)
+runs on day or period grain.  Rows for the same client and day from several
+batches merge by adding and uniting, which is what the streaming job relies on.
 """
 
 from __future__ import annotations
@@ -40,6 +44,30 @@ def day_deltas(joined_lines: DataFrame) -> DataFrame:
     return joined_lines.groupBy("client_id", "date_order").agg(*aggs)
 
 
+ADDITIVE = ["n_lines", "sales_dec", "sales_nonfinite", "lag_sum", "lag_n"]
+
+
+def with_multiplicity(days: DataFrame, k: str | F.Column) -> DataFrame:
+    """Scale additive parts by ``k``: the day's lines joined to ``k`` relationship rows."""
+    kc = F.col(k) if isinstance(k, str) else k
+    return days.withColumns(
+        {
+            "n_lines": F.col("n_lines") * kc,
+            "sales_dec": (F.col("sales_dec") * kc.cast("decimal(20,0)")).cast("decimal(38,2)"),
+            "sales_nonfinite": F.col("sales_nonfinite") * kc.cast("double"),
+            "lag_sum": F.col("lag_sum") * kc,
+            "lag_n": F.col("lag_n") * kc,
+        }
+    )
+
+
+def day_profile(days: DataFrame) -> DataFrame:
+    """First and last order day per client from day rows."""
+    return days.groupBy("client_id").agg(
+        F.min("date_order").alias("date_order_first"), F.max("date_order").alias("date_order_last")
+    )
+
+
 def merge_days(deltas: DataFrame) -> DataFrame:
     """Merge partial rows of the same client and day from several batches."""
     aggs = [

@@ -252,8 +252,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_and_read(spark: SparkSession, build: FeatureBuild, name: str) -> DataFrame:
     folder = fresh_dir(spark, name)
     train_path, live_path = sinks.write_feature_tables(build.training, build.live, folder)
-    training = sinks.read_table(spark, train_path, merge.MERGED_COLUMNS)
-    live = sinks.read_table(spark, live_path, merge.LIVE_COLUMNS)
+    training = spark.read.parquet(train_path).select(*merge.MERGED_COLUMNS)
+    live = spark.read.parquet(live_path).select(*merge.LIVE_COLUMNS)
     return training.withColumn("split", F.lit("training")).unionByName(
         live.withColumn("churn", F.lit(None).cast("int")).withColumn("split", F.lit("live"))
     )
@@ -273,7 +273,7 @@ def write_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store training and live tables, then return the training table read back."""
     build = feature_build(spark, data_dir)
     train_path, _ = sinks.write_feature_tables(build.training, build.live, fresh_dir(spark, "feature-tables"))
-    return sinks.read_table(spark, train_path, merge.MERGED_COLUMNS)
+    return spark.read.parquet(train_path).select(*merge.MERGED_COLUMNS)
 
 
 def reuse_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,8 +294,7 @@ def scan_relationships_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relationship table written as CSV with a header, then read back with its schema."""
     from churnlens.sources.readers import read_relationships_csv
 
-    path = fresh_dir(spark, "relationships-csv")
-    sinks.write_relationships_csv(InputTables(spark, data_dir).relationships(), path)
+    path = sinks.write_relationships_csv(InputTables(spark, data_dir).relationships(), fresh_dir(spark, "relationships-csv"))
     return read_relationships_csv(spark, path)
 
 

@@ -8,7 +8,15 @@ Steps, in the order that fixes the result:
 4. period features; 5. relative changes; 6. churn label;
 7. top clients per period; 8. profile join, client age, last-order filter, split.
 
-Every stage is a lazy ``DataFrame``; nothing is collected to the driver.
+Physical shape: order lines are read once and reduced to per client and day
+partial aggregates before the first shuffle (``operators.daily``).  The inner
+join with the relationship rows happens at day grain: a client with k rows
+has its additive day totals scaled by k, which is exactly what joining each
+line k times would give.  Order gaps, periods, changes and labels then run on
+rows partitioned by client.  The merged table holds at most ``n_clients`` rows
+per period, so it is checkpointed once and both splits and the latest date
+read that copy.  The line-grain stages (``joined``, ``gap_lines``) remain
+available for the line-level reports.
 """
 
 from __future__ import annotations
@@ -18,7 +26,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators import labels, lines, merge, panel
+from churnlens.functions.partitioning import spread_narrow_input
+from churnlens.operators import daily, labels, lines, merge
+from churnlens.session import checkpoint_dir
 from churnlens.settings import FeatureSettings
 
 
@@ -35,22 +45,51 @@ class FeatureBuild:
         return lines.encode_relationship(self.relationships, self.settings.relationship_order_col)
 
     @cached_property
-    def joined(self) -> DataFrame:
-        coded = lines.code_relationships(self.relationships, self.codes)
-        typed = lines.parse_dates(self.order_lines).where(F.col("date_order").isNotNull()).select(*lines.LINE_COLUMNS)
-        return lines.join_relationships(typed, coded).select(*lines.LINE_COLUMNS, "quali_relation")
+    def coded_relationships(self) -> DataFrame:
+        return lines.code_relationships(self.relationships, self.codes)
 
     @cached_property
-    def profile(self) -> DataFrame:
-        return lines.client_profile(self.joined)
+    def typed_lines(self) -> DataFrame:
+        typed = lines.parse_dates(spread_narrow_input(self.order_lines)).where(
+            F.col("date_order").isNotNull() & F.col("client_id").isNotNull()
+        )
+        return typed.select(*lines.LINE_COLUMNS)
+
+    @cached_property
+    def joined(self) -> DataFrame:
+        """Line grain: each typed line once per matching relationship row."""
+        return lines.join_relationships(self.typed_lines, self.coded_relationships).select(
+            *lines.LINE_COLUMNS, "quali_relation"
+        )
 
     @cached_property
     def gap_lines(self) -> DataFrame:
+        """Line grain: joined lines with their order gap, first order days removed."""
         return lines.lines_with_gaps(self.joined)
 
+    @cached_property
+    def client_relations(self) -> DataFrame:
+        """Per client: number of relationship rows and smallest relationship code."""
+        return self.coded_relationships.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
+            F.count(F.lit(1)).alias("_k"), F.min("quali_relation").alias("quali_relation")
+        )
+
+    @cached_property
+    def days(self) -> DataFrame:
+        """Per client and order day aggregates of the joined lines."""
+        per_day = daily.day_deltas(self.typed_lines)
+        joined = per_day.join(self.client_relations.select("client_id", "_k"), "client_id", "inner")
+        return daily.with_multiplicity(joined, "_k").drop("_k")
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return daily.day_profile(self.days).join(
+            self.client_relations.select("client_id", "quali_relation"), "client_id"
+        ).select("client_id", "quali_relation", "date_order_first", "date_order_last")
+
     @cached_property
     def panel(self) -> DataFrame:
-        return panel.period_features(self.gap_lines, self.settings.period)
+        return daily.periods_from_days(self.days, self.settings.period)
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -70,7 +109,9 @@ class FeatureBuild:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return merge.last_order_filter(self.with_profile, self.settings.last_order_days)
+        """Checkpointed: at most ``n_clients`` rows per period, read by both splits."""
+        checkpoint_dir(self.order_lines.sparkSession)
+        return merge.last_order_filter(self.with_profile, self.settings.last_order_days).checkpoint(eager=True)
 
     @cached_property
     def training(self) -> DataFrame:

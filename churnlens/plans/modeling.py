@@ -209,7 +209,7 @@ def window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_log_copy(spark: SparkSession, data_dir: str) -> str:
     folder = fresh_dir(spark, "run-log")
-    sinks.seed_run_log(spark, InputTables(spark, data_dir).run_log(), folder)
+    sinks.seed_run_log(InputTables(spark, data_dir).run_log(), folder)
     return folder
 
 

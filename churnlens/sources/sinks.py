@@ -1,8 +1,9 @@
 """Writers: feature tables, predictions CSV and the run log.
 
-Every table is written through Spark's file committer, which publishes a
-``_SUCCESS`` marker only after all tasks have committed; readers that require
-the marker never take a half-written table as complete.
+Tables that a run replaces are written as new versions (see ``versions``):
+Spark's committer publishes ``_SUCCESS`` only after all tasks have committed,
+readers take the newest committed version, and nothing is deleted.  The run
+log is appended to in place.
 """
 
 from __future__ import annotations
@@ -10,85 +11,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.sources import schemas
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
+from churnlens.sources import schemas, versions
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds a table whose write committed (``_SUCCESS`` present)."""
-    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    """True when ``folder`` holds a committed version of a table."""
+    return versions.latest_version(spark, folder) is not None
 
 
-def write_table(df: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write ``df`` as Parquet, replacing what ``folder`` held before."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(folder)
+def write_table(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as the new contents of the Parquet table at ``folder``."""
+    return versions.write_version(df, folder, "parquet", partition_by)
 
 
 def read_table(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Read a table written by ``write_table``, columns in the given order."""
-    return spark.read.parquet(folder).select(*columns)
+    """The newest committed contents of a table written by ``write_table``."""
+    return spark.read.parquet(versions.require_latest(spark, folder)).select(*columns)
+
+
+FEATURE_PARTS = ("training", "live")
 
 
 def write_feature_tables(training: DataFrame, live: DataFrame, folder: str) -> tuple[str, str]:
-    """Store training and live tables under ``folder``, partitioned by period date.
+    """Store training and live tables as one new version under ``folder``.
 
-    Each write replaces the earlier contents of its table; returns both paths.
+    Both are Parquet partitioned by period date, so a fold reads only its
+    periods.  The pair counts as stored once both have committed; returns the
+    two table paths.
     """
-    base = folder.rstrip("/")
+    base = versions.new_version_path(folder)
     train_path, live_path = f"{base}/training", f"{base}/live"
-    write_table(training, train_path, partition_by="date")
-    write_table(live, live_path, partition_by="date")
+    training.write.mode("errorifexists").partitionBy("date").parquet(train_path)
+    live.write.mode("errorifexists").partitionBy("date").parquet(live_path)
     return train_path, live_path
 
 
-def write_predictions_csv(predictions: DataFrame, path: str) -> None:
-    """Predictions as CSV with a header line, replacing earlier output at ``path``.
+def latest_feature_tables(spark: SparkSession, folder: str) -> tuple[str, str] | None:
+    """Paths of the newest complete training and live pair under ``folder``."""
+    base = versions.latest_version(spark, folder, FEATURE_PARTS)
+    return (f"{base}/training", f"{base}/live") if base else None
+
+
+def write_predictions_csv(predictions: DataFrame, path: str) -> str:
+    """Predictions as CSV with a header line, as the new contents at ``path``.
 
     Doubles are printed in their shortest round-trip form, so reading the file
-    back gives the same values.
+    back gives the same values.  Returns the folder of the written version.
     """
     cols = [f.name for f in schemas.PREDICTIONS.fields]
-    predictions.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    return versions.write_version(predictions.select(*cols), path, "csv", header=True)
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The newest predictions written at ``path``."""
     return (
         spark.read.schema(schemas.PREDICTIONS)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .csv(path)
+        .csv(versions.require_latest(spark, path))
     )
 
 
-def write_relationships_csv(relationships: DataFrame, path: str) -> None:
+def write_relationships_csv(relationships: DataFrame, path: str) -> str:
     """Relationship rows as CSV with a header; fields holding commas, quotes or
-    line breaks are quoted, blanks are kept and null is an empty field."""
-    (
-        relationships.select("client_id", "quali_relation")
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", '""')
-        .option("nullValue", "")
-        .csv(path)
+    line breaks are quoted, blanks are kept and null is an empty field.
+    Returns the folder of the written version."""
+    return versions.write_version(
+        relationships.select("client_id", "quali_relation"),
+        path,
+        "csv",
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        emptyValue='""',
+        nullValue="",
     )
 
 
@@ -100,8 +98,7 @@ def append_run_log(entry: DataFrame, log_folder: str) -> None:
     ).parquet(log_folder)
 
 
-def seed_run_log(spark: SparkSession, existing: DataFrame, log_folder: str) -> None:
-    """Start a run-log table from existing rows, once; an existing table is left as it is."""
-    if not is_complete(spark, log_folder):
-        cols = [f.name for f in schemas.RUN_LOG.fields]
-        existing.select(*cols).write.mode("overwrite").parquet(log_folder)
+def seed_run_log(existing: DataFrame, log_folder: str) -> None:
+    """Start a new run-log table at ``log_folder`` (which must not exist) from existing rows."""
+    cols = [f.name for f in schemas.RUN_LOG.fields]
+    existing.select(*cols).write.mode("errorifexists").parquet(log_folder)

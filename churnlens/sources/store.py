@@ -5,7 +5,7 @@ same key.  The key hashes the feature settings together with a fingerprint of
 each input: its row count and an order-independent sum of row hashes,
 computed by one distributed aggregate per input.  Any change of settings or of
 input rows therefore selects a different folder, and a stopped run leaves a
-folder without both commit markers, which is rebuilt.
+folder without both committed tables, which is rebuilt as new versions.
 """
 
 from __future__ import annotations
@@ -47,14 +47,13 @@ class FeatureTableStore:
         return f"{self.root}/{key}"
 
     def has(self, key: str) -> bool:
-        base = self.folder(key)
-        return sinks.is_complete(self.spark, f"{base}/training") and sinks.is_complete(self.spark, f"{base}/live")
+        return sinks.latest_feature_tables(self.spark, self.folder(key)) is not None
 
     def read(self, key: str, training_cols: list[str], live_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-        base = self.folder(key)
+        train_path, live_path = sinks.latest_feature_tables(self.spark, self.folder(key))
         return (
-            sinks.read_table(self.spark, f"{base}/training", training_cols),
-            sinks.read_table(self.spark, f"{base}/live", live_cols),
+            self.spark.read.parquet(train_path).select(*training_cols),
+            self.spark.read.parquet(live_path).select(*live_cols),
         )
 
     def write(self, key: str, training: DataFrame, live: DataFrame) -> None:

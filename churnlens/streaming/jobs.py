@@ -1,18 +1,22 @@
 """Structured Streaming jobs over arriving order-line files.
 
-All three jobs read Parquet files of order lines as a stream with a declared
-schema and write through ``foreachBatch``.  Each batch writes only into a
-folder named by its batch id, replacing what an interrupted attempt of the same
-batch left there, and the stream's checkpoint records which files each batch
-consumed.  A restart therefore neither loses nor repeats a source row.
-
-- ``ingest_order_lines``: typed lines to a stored table, unusable lines to a
-  quarantine table with their problem.
+All jobs read Parquet files of order lines as a stream with a declared schema;
+the stream's checkpoint records which files each micro-batch consumed, so a
+restart resumes where the last committed batch ended.
+
+- ``ingest_order_lines``: two queries on the same source write typed usable
+  lines and quarantined lines through Spark's file sink, whose commit log makes
+  each batch land exactly once.
 - ``incremental_period_features``: per client and day state appended per batch;
   the clients a batch touches get their period features rebuilt from that
   state, so late lines update their own period.
 - ``late_lines_by_period``: a streaming aggregate per period of how many lines
   arrived after the period had ended.
+
+Inside ``foreachBatch`` every attempt of batch ``n`` writes a new version folder
+under ``batch-n`` (see ``sources.versions``); readers take, per batch, the
+newest committed attempt, so a replayed batch is counted once and nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -24,9 +28,9 @@ from churnlens.functions.periods import period_end
 from churnlens.operators import lines as line_ops
 from churnlens.operators import validation
 from churnlens.session import checkpoint_dir, fresh_dir
-from churnlens.sources import schemas
+from churnlens.sources import schemas, versions
 from churnlens.sources.readers import InputTables, conform_order_lines
-from churnlens.streaming.daily_state import day_deltas, merge_days, periods_from_days
+from churnlens.operators.daily import day_deltas, merge_days, periods_from_days
 
 TYPED_COLUMNS = [
     "client_id",
@@ -63,28 +67,38 @@ def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}"
+    return f"{root}/batch-{batch_id:012d}"
 
 
-def ingest_order_lines(stream: DataFrame, store: str, quarantine: str, checkpoint: str) -> None:
-    """Append typed usable lines to ``store``; lines without client, or with a missing
-    or unreadable order day, go to ``quarantine`` with their problem."""
+def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    versions.write_version(df.withColumn("batch", F.lit(batch_id).cast("long")), _batch_path(root, batch_id))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = conform_order_lines(batch).withColumn("problem", validation.line_problem(batch))
-        flagged = flagged.persist()
-        excluded = F.col("problem").isin(*validation.EXCLUDING_PROBLEMS)
-        good = line_ops.parse_dates(flagged.where(~excluded | F.col("problem").isNull())).select(*TYPED_COLUMNS)
-        good.write.mode("overwrite").parquet(_batch_path(store, batch_id))
-        flagged.where(excluded).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
-        flagged.unpersist()
 
-    _run_available(stream, handle, checkpoint)
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Newest committed attempt of every batch under ``root``, as one table."""
+    fs_paths = versions.child_folders(spark, root, prefix="batch-")
+    paths = [p for p in (versions.latest_version(spark, f) for f in fs_paths) if p]
+    return spark.read.parquet(*paths) if paths else None
 
 
-def read_batches(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """All batch folders under ``root`` as one table (the batch id column dropped)."""
-    return spark.read.parquet(root).select(*columns)
+def _run_to_sink(df: DataFrame, path: str, checkpoint: str) -> None:
+    query = (
+        df.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(path)
+    )
+    query.awaitTermination()
+
+
+def ingest_order_lines(stream: DataFrame, store: str, quarantine: str, checkpoint: str) -> None:
+    """Append typed usable lines to ``store``; lines without client, or with a missing
+    or unreadable order day, go to ``quarantine`` with their problem."""
+    flagged = conform_order_lines(stream).withColumn("problem", validation.line_problem(stream))
+    excluded = F.col("problem").isin(*validation.EXCLUDING_PROBLEMS)
+    good = line_ops.parse_dates(flagged.where(~excluded | F.col("problem").isNull())).select(*TYPED_COLUMNS)
+    _run_to_sink(good, store, f"{checkpoint}/lines")
+    _run_to_sink(flagged.where(excluded), quarantine, f"{checkpoint}/quarantine")
 
 
 def incremental_period_features(
@@ -104,18 +118,18 @@ def incremental_period_features(
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = line_ops.parse_dates(conform_order_lines(batch)).where(F.col("date_order").isNotNull())
         joined = line_ops.join_relationships(typed.select(*line_ops.LINE_COLUMNS), coded_relationships)
-        day_deltas(joined).write.mode("overwrite").parquet(_batch_path(days_root, batch_id))
-        all_days = spark.read.parquet(days_root)
-        touched = spark.read.parquet(_batch_path(days_root, batch_id)).select("client_id").distinct()
-        days = merge_days(all_days.join(touched, "client_id", "left_semi").drop("batch"))
-        periods_from_days(days, period).write.mode("overwrite").parquet(_batch_path(features_root, batch_id))
+        _write_batch(day_deltas(joined), days_root, batch_id)
+        all_days = read_batches(spark, days_root)
+        touched = all_days.where(F.col("batch") == batch_id).select("client_id").distinct()
+        days = merge_days(all_days.where(F.col("batch") <= batch_id).join(touched, "client_id", "left_semi"))
+        _write_batch(periods_from_days(days, period), features_root, batch_id)
 
     _run_available(stream, handle, checkpoint)
 
 
 def current_features(spark: SparkSession, state: str) -> DataFrame:
     """Latest features per client: rows from the newest batch that rebuilt the client."""
-    rows = spark.read.parquet(f"{state}/features")
+    rows = read_batches(spark, f"{state}/features")
     latest = rows.groupBy("client_id").agg(F.max("batch").alias("batch"))
     return rows.join(latest, ["client_id", "batch"], "left_semi").drop("batch")
 
@@ -142,7 +156,7 @@ def late_lines_by_period(stream: DataFrame, output: str, checkpoint: str, period
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        _write_batch(batch, output, batch_id)
 
     query = (
         totals.writeStream.outputMode("complete")
@@ -155,10 +169,9 @@ def late_lines_by_period(stream: DataFrame, output: str, checkpoint: str, period
 
 
 def latest_batch(spark: SparkSession, output: str) -> DataFrame:
-    """The newest complete table written by ``late_lines_by_period``."""
-    df = spark.read.parquet(output)
-    newest = df.agg(F.max("batch")).scalar()
-    return df.where(F.col("batch") == newest).drop("batch")
+    """The complete table written by the newest batch of ``late_lines_by_period``."""
+    folders = versions.child_folders(spark, output, prefix="batch-")
+    return spark.read.parquet(versions.require_latest(spark, folders[-1])).drop("batch")
 
 
 # Runnable jobs over a folder of input tables: the folder's order lines are
@@ -176,7 +189,7 @@ def stream_order_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream-ingest")
     for _ in range(2):
         ingest_order_lines(_stream_of(spark, data_dir), f"{root}/lines", f"{root}/quarantine", f"{root}/checkpoint")
-    return read_batches(spark, f"{root}/lines", TYPED_COLUMNS)
+    return spark.read.parquet(f"{root}/lines").select(*TYPED_COLUMNS)
 
 
 def stream_period_features(spark: SparkSession, data_dir: str) -> DataFrame:
