@@ -82,14 +82,24 @@ def merge_days(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("client_id", "date_order").agg(*aggs)
 
 
-def periods_from_days(days: DataFrame, period: str = "3mo") -> DataFrame:
-    """Period features from merged day state; each client's first order day is left out."""
-    w = Window.partitionBy("client_id").orderBy("date_order")
-    gapped = (
-        days.withColumn("order_time", F.datediff("date_order", F.lag("date_order").over(w)))
-        .where(F.col("order_time").isNotNull())
-        .withColumn("date", period_end("date_order", period))
-    )
+def periods_from_days(days: DataFrame, period: str = "3mo", keep_span: bool = False) -> DataFrame:
+    """Period features from merged day state; each client's first order day is left out.
+
+    With ``keep_span`` the rows also carry the client's first and last order day
+    (over all days, the first included), taken from the same per-client window,
+    so no second pass over the input is needed for the client profile.
+    """
+    by_client = Window.partitionBy("client_id")
+    w = by_client.orderBy("date_order")
+    gapped = days.withColumn("order_time", F.datediff("date_order", F.lag("date_order").over(w)))
+    if keep_span:
+        gapped = gapped.withColumns(
+            {
+                "date_order_first": F.min("date_order").over(by_client),
+                "date_order_last": F.max("date_order").over(by_client),
+            }
+        )
+    gapped = gapped.where(F.col("order_time").isNotNull()).withColumn("date", period_end("date_order", period))
     decimal_total = F.sum("sales_dec").cast("double")
     non_finite = F.sum("sales_nonfinite")
     sales = F.when(non_finite.isNotNull(), non_finite + F.coalesce(decimal_total, F.lit(0.0))).otherwise(decimal_total)
@@ -98,7 +108,8 @@ def periods_from_days(days: DataFrame, period: str = "3mo") -> DataFrame:
     def count_of(name: str):
         return (F.size(F.array_distinct(F.flatten(F.collect_list(name)))) + F.max(f"{name}_null")).cast("long")
 
-    return gapped.groupBy("client_id", "date").agg(
+    span = [F.min("date_order_first").alias("date_order_first"), F.max("date_order_last").alias("date_order_last")]
+    out = gapped.groupBy("client_id", "date").agg(
         sales.alias("sales_net"),
         (F.sum(F.col("order_time") * F.col("n_lines")) / F.sum("n_lines")).cast("long").alias("order_time"),
         count_of("channels").alias("n_channels"),
@@ -106,5 +117,7 @@ def periods_from_days(days: DataFrame, period: str = "3mo") -> DataFrame:
         count_of("products").alias("n_products"),
         count_of("invoices").alias("n_order"),
         F.when(lag_n > 0, F.sum("lag_sum") / lag_n).cast("long").alias("payment_time"),
-    ).select("client_id", "date", *PANEL_FEATURES)
-
+        *(span if keep_span else []),
+    )
+    extra = ["date_order_first", "date_order_last"] if keep_span else []
+    return out.select("client_id", "date", *PANEL_FEATURES, *extra)

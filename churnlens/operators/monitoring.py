@@ -57,3 +57,45 @@ def approx_sales_change_quantiles(
         .agg(q.alias("_q"))
         .select("date", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     )
+
+
+def feature_drift_by_period(training: DataFrame, live: DataFrame, features: list[str]) -> DataFrame:
+    """Per period, split and feature: rows, nulls, non-finite values, and the mean,
+    minimum and maximum of finite values.
+
+    Training and live rows are unpivoted to one row per feature value; both
+    tables hold at most ``n_clients`` rows per period, so the long form stays
+    small, and one aggregate summarises every feature at once.
+    """
+    def part(df: DataFrame, split: str) -> DataFrame:
+        return df.select("date", F.lit(split).alias("split"), *[F.col(c).cast("double").alias(c) for c in features])
+
+    long = part(training, "training").unionByName(part(live, "live")).unpivot(
+        ["date", "split"], features, "feature", "value"
+    )
+    value = F.col("value")
+    finite = value.isNotNull() & is_finite(value)
+    return long.groupBy("date", "split", "feature").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(value.isNull(), 1)).alias("n_null"),
+        F.count(F.when(value.isNotNull() & ~is_finite(value), 1)).alias("n_non_finite"),
+        F.avg(F.when(finite, value)).alias("mean"),
+        F.min(F.when(finite, value)).alias("min"),
+        F.max(F.when(finite, value)).alias("max"),
+    )
+
+
+def feature_drift_sql(features: list[str]) -> str:
+    """Reference SQL (DuckDB) of ``feature_drift_by_period`` over stages training and live."""
+    parts = []
+    for split in ("training", "live"):
+        for c in features:
+            parts.append(f"SELECT date, '{split}' AS split, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM {split}")
+    long = " UNION ALL ".join(parts)
+    fin = "(value IS NOT NULL AND isfinite(value))"
+    return (
+        f"SELECT date, split, feature, count(*) AS n_rows, count(*) FILTER (WHERE value IS NULL) AS n_null, "
+        f"count(*) FILTER (WHERE value IS NOT NULL AND NOT isfinite(value)) AS n_non_finite, "
+        f"avg(value) FILTER (WHERE {fin}) AS mean, min(value) FILTER (WHERE {fin}) AS min, "
+        f"max(value) FILTER (WHERE {fin}) AS max FROM ({long}) GROUP BY ALL"
+    )

@@ -216,6 +216,12 @@ def training_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods_of(feature_build(spark, data_dir).training)
 
 
+def feature_drift_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period: profile of each model feature in the training and the live rows."""
+    build = feature_build(spark, data_dir)
+    return monitoring.feature_drift_by_period(build.training, build.live, merge.FEATURE_COLUMNS)
+
+
 def churn_rate_by_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     build = feature_build(spark, data_dir)
     return monitoring.churn_rate_by_relationship(build.training, build.codes)
@@ -418,6 +424,7 @@ REFERENCE_SQL = {
         "FROM training t LEFT JOIN relationship_codes c ON t.quali_relation = c.code GROUP BY ALL"
     ),
     "stage_row_counts": _q(_STAGES_COUNTS),
+    "feature_drift_by_period": _q(monitoring.feature_drift_sql(merge.FEATURE_COLUMNS)),
     "build_feature_tables": _q(_SPLIT_UNION),
     "monthly_feature_tables": _q(_SPLIT_UNION, period="1mo"),
     "write_feature_tables": _q("SELECT * FROM training"),

@@ -87,25 +87,46 @@ class FeatureBuild:
             self.client_relations.select("client_id", "quali_relation"), "client_id"
         ).select("client_id", "quali_relation", "date_order_first", "date_order_last")
 
+    # The main chain carries each client's first and last order day along with
+    # its period rows (``_SPAN``), so the profile join needs no second read of
+    # the order lines; the public stages drop those columns.
+    _SPAN = ["date_order_first", "date_order_last"]
+
+    @cached_property
+    def _panel_span(self) -> DataFrame:
+        return daily.periods_from_days(self.days, self.settings.period, keep_span=True)
+
+    @cached_property
+    def _labelled_span(self) -> DataFrame:
+        return labels.label_churn(labels.period_changes(self._panel_span), self.settings.churn_threshold)
+
+    @cached_property
+    def _top_span(self) -> DataFrame:
+        return labels.top_clients(self._labelled_span, self.settings.n_clients)
+
     @cached_property
     def panel(self) -> DataFrame:
-        return daily.periods_from_days(self.days, self.settings.period)
+        return self._panel_span.drop(*self._SPAN)
 
     @cached_property
     def changes(self) -> DataFrame:
-        return labels.period_changes(self.panel)
+        return labels.period_changes(self._panel_span).drop(*self._SPAN)
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return labels.label_churn(self.changes, self.settings.churn_threshold)
+        return self._labelled_span.drop(*self._SPAN)
 
     @cached_property
     def top(self) -> DataFrame:
-        return labels.top_clients(self.labelled, self.settings.n_clients)
+        return self._top_span.drop(*self._SPAN)
 
     @cached_property
     def with_profile(self) -> DataFrame:
-        return merge.join_client_profile(self.top, self.profile)
+        """Top-client rows with relationship code and first and last order day."""
+        codes = self.client_relations.select("client_id", "quali_relation")
+        top = self._top_span
+        cols = [c for c in top.columns if c not in self._SPAN]
+        return top.join(codes, "client_id", "inner").select(*cols, "quali_relation", *self._SPAN)
 
     @cached_property
     def merged(self) -> DataFrame:
