@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from churnlens.functions.arithmetic import safe_ratio
 from churnlens.ml.features import model_input
 from churnlens.session import checkpoint_dir
+from churnlens.settings import ModelSettings
 
 
 @dataclass(frozen=True)
@@ -139,23 +140,28 @@ def fit_many(jobs: list[tuple], parallelism: int) -> list:
 
 
 def backtest_predictions(
-    prepared: DataFrame, periods: list[dt.date], estimator, windows: list[int], parallelism: int = 8, tag=None
+    prepared: DataFrame, periods: list[dt.date], estimator, windows: list[int], parallelism: int | None = None
 ) -> DataFrame:
     """Union of per-fold predictions for each window (column ``window`` added).
 
     ``prepared`` is model input (see ``prepare``).  Rows of each predicted period
     come from the one fold that predicts it; nothing is deduplicated.
     """
+    if parallelism is None:
+        parallelism = ModelSettings().parallelism
     fold_jobs = []
     for w in windows:
         folds, _ = plan_folds(periods, w)
         fold_jobs += folds
-    models = fit_many([(estimator, _slice(prepared, f)) for f in fold_jobs], parallelism)
+    # Folds of different windows may fit on the same periods (the expanding fold t
+    # and the sliding fold of window t); each distinct fit range is trained once.
+    ranges = sorted({(f.fit_first, f.fit_last) for f in fold_jobs})
+    fitted = fit_many([(estimator, _slice(prepared, Fold(0, None, a, b, 0))) for a, b in ranges], parallelism)
+    model_of = dict(zip(ranges, fitted))
     parts = [
-        _predictions(m, prepared.where(F.col("date") == F.lit(f.predict_date))).withColumn(
-            "window", F.lit(f.window).cast("int")
-        )
-        for f, m in zip(fold_jobs, models)
+        _predictions(model_of[(f.fit_first, f.fit_last)], prepared.where(F.col("date") == F.lit(f.predict_date)))
+        .withColumn("window", F.lit(f.window).cast("int"))
+        for f in fold_jobs
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -213,3 +219,27 @@ def score_live(prepared: DataFrame, live: DataFrame, periods: list[dt.date], est
         F.col("prediction").cast("int").alias("predicted_churn"),
         proba.alias("predicted_churn_proba"),
     )
+
+
+def calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Per probability bin of width 1/bins: rows, mean predicted probability and the
+    observed churn rate, to check whether probabilities can be read as rates."""
+    p = F.col("probability")
+    bin_ = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    return (
+        predictions.withColumn("bin", bin_)
+        .groupBy("bin")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg(p).alias("mean_probability"),
+            F.avg(F.col("churn").cast("double")).alias("churn_rate"),
+        )
+        .select(
+            "bin",
+            (F.col("bin") / F.lit(bins)).alias("lower"),
+            ((F.col("bin") + 1) / F.lit(bins)).alias("upper"),
+            "n_rows",
+            "mean_probability",
+            "churn_rate",
+        )
+    )

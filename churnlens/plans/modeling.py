@@ -95,6 +95,11 @@ def backtest_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.metrics_by_period(_backtest(spark, data_dir, -1))
 
 
+def backtest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the expanding boosted-tree backtest in ten probability bins."""
+    return bt.calibration(_backtest(spark, data_dir, -1))
+
+
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold plan for windows -1, 1 and 2, with the live fit of each usable window."""
     periods = bt.period_list(feature_build(spark, data_dir).training)

@@ -1,9 +1,8 @@
 """Settings of the feature build and of the model.
 
-Defaults follow the original job: quarterly periods, churn when the next
-observed period's sales fall by more than half, the 10,000 highest-selling
-clients per period, a 90-day last-order limit, an expanding training window
-and churn rows weighted 5 to 1.
+Defaults: quarterly periods, churn when the next observed period's sales fall
+by more than half, the 10,000 highest-selling clients per period, a 90-day
+last-order limit, an expanding training window and churn rows weighted 5 to 1.
 """
 
 from __future__ import annotations
@@ -53,7 +52,7 @@ class ModelSettings:
     min_instances_per_node: int = 20
     max_bins: int = 255
     seed: int = 42
-    parallelism: int = 8
+    parallelism: int = 16
 
     def with_(self, **changes) -> "ModelSettings":
         return replace(self, **changes)

@@ -113,3 +113,15 @@ def test_baseline_estimator_by_value(spark):
     assert got == {1: 0.0, 2: 0.0, 3: 0.0, 4: 1.0, 5: 1.0}
     empty = MeanChangeClassifier().fit(df.where("client_id = 3"))
     assert all(r["prediction"] == 0.0 for r in empty.transform(df).collect())
+
+
+def test_calibration_bins_partition_the_predictions(spark):
+    import datetime as dt
+
+    rows = [(i, dt.date(2021, 1, 1), i % 2, 0, p) for i, p in enumerate([0.0, 0.05, 0.1, 0.55, 0.99, 1.0])]
+    preds = spark.createDataFrame(rows, "client_id long, date date, churn int, predicted int, probability double")
+    got = {r["bin"]: r for r in bt.calibration(preds).collect()}
+    assert sum(r["n_rows"] for r in got.values()) == 6
+    assert set(got) == {0, 1, 5, 9}
+    assert got[9]["n_rows"] == 2 and got[0]["n_rows"] == 2
+    assert got[0]["lower"] == 0.0 and got[9]["upper"] == 1.0
