@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import checkpoint_dir
+
 
 def top_n_per_group(
     df: DataFrame,
@@ -50,6 +52,7 @@ def with_global_position(df: DataFrame, order_cols: list[Column], name: str = "p
     before the per-partition counts are taken, so both views come from one
     materialisation even if a task is retried.
     """
+    checkpoint_dir(df.sparkSession)
     numbered = df.orderBy(*order_cols).withColumn("_row_id", F.monotonically_increasing_id())
     numbered = numbered.checkpoint(eager=True)
     part = F.shiftright(F.col("_row_id"), 33)

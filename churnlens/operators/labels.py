@@ -53,15 +53,18 @@ def label_churn(changes: DataFrame, threshold: float = -0.5) -> DataFrame:
     return changes.withColumn("churn", (nxt < F.lit(threshold)).cast("int"))
 
 
-def top_clients(labelled: DataFrame, n: int = 10_000, buckets: int | None = None) -> DataFrame:
+# Salt buckets per period for the top-n cut.  The first level sorts a 1/64 share
+# of a period per task; the second sorts at most 64 * n survivors per period.
+TOP_N_BUCKETS = 64
+
+
+def top_clients(labelled: DataFrame, n: int = 10_000, buckets: int = TOP_N_BUCKETS) -> DataFrame:
     """The ``n`` highest-selling rows of each period; ties go to the smaller client_id.
 
     NaN sales rank above every number.  Each period is ranked in salted buckets
-    first, so no task sorts a whole period.
+    first, so no task sorts a whole period, and only the per-bucket top ``n``
+    reach the final ranking.
     """
-    if buckets is None:
-        spark = labelled.sparkSession
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return top_n_per_group(
         labelled,
         ["date"],

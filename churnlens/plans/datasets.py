@@ -296,13 +296,6 @@ def reuse_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_relationships_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The relationship table written as CSV with a header, then read back with its schema."""
-    from churnlens.sources.readers import read_relationships_csv
-
-    path = sinks.write_relationships_csv(InputTables(spark, data_dir).relationships(), fresh_dir(spark, "relationships-csv"))
-    return read_relationships_csv(spark, path)
-
 
 
 # Reference SQL (DuckDB) of the reports above, over views order_lines and
@@ -429,5 +422,4 @@ REFERENCE_SQL = {
     "monthly_feature_tables": _q(_SPLIT_UNION, period="1mo"),
     "write_feature_tables": _q("SELECT * FROM training"),
     "reuse_feature_tables": _q(_SPLIT_UNION),
-    "scan_relationships_csv": "SELECT * FROM client_relations",
 }

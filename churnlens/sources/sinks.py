@@ -73,23 +73,6 @@ def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_relationships_csv(relationships: DataFrame, path: str) -> str:
-    """Relationship rows as CSV with a header; fields holding commas, quotes or
-    line breaks are quoted, blanks are kept and null is an empty field.
-    Returns the folder of the written version."""
-    return versions.write_version(
-        relationships.select("client_id", "quali_relation"),
-        path,
-        "csv",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        emptyValue='""',
-        nullValue="",
-    )
-
-
 def append_run_log(entry: DataFrame, log_folder: str) -> None:
     """Append run-log rows (model, accuracy, precision, recall) without touching earlier rows."""
     cols = [f.name for f in schemas.RUN_LOG.fields]

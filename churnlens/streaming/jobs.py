@@ -219,11 +219,12 @@ def _reference_sql() -> dict[str, str]:
     parsed = line_ops.PARSED_LINES_SQL
     # A null parsed order day means a missing or unreadable one.
     ingest = f"SELECT * FROM ({parsed}) WHERE client_id IS NOT NULL AND date_order IS NOT NULL"
+    # Epoch microseconds keep the comparison independent of the session time zone.
+    delay = "(epoch_us(ingested_at) - epoch_us(CAST(date AS TIMESTAMP)))"
     late = (
         f"WITH parsed AS ({parsed}) SELECT date, count(*) AS n_lines, "
-        "count(*) FILTER (WHERE ingested_at >= CAST(date AS TIMESTAMPTZ)) AS n_late, "
-        "CAST(max(CASE WHEN ingested_at >= CAST(date AS TIMESTAMPTZ) THEN "
-        "floor(epoch_us(ingested_at - CAST(date AS TIMESTAMPTZ)) / 86400000000) END) AS BIGINT) AS max_delay_days "
+        f"count(*) FILTER (WHERE {delay} >= 0) AS n_late, "
+        f"CAST(max(CASE WHEN {delay} >= 0 THEN floor({delay} / 86400000000) END) AS BIGINT) AS max_delay_days "
         "FROM (SELECT *, CAST(date_trunc('quarter', date_order) + INTERVAL 3 MONTH AS DATE) AS date FROM parsed "
         "WHERE date_order IS NOT NULL) GROUP BY date"
     )

@@ -16,16 +16,22 @@ def _tmp() -> str:
     return tempfile.mkdtemp(prefix="churnlens-test-")
 
 
-def test_relationships_csv_round_trip_keeps_odd_text(spark):
-    # Made-up labels with blanks, accents, quotes, commas and line breaks.
-    rows = [
+def test_relationships_csv_reader_keeps_text_as_written(spark):
+    # Made-up CSV text: blanks, accents, quotes, commas, a line break, empty fields.
+    text = (
+        "client_id,quali_relation\n"
+        "1,good\n2, average\n3,Good \n4,très bien\n5,moyen–faible\n6,\n,weak\n"
+        '7,"says ""fine"", mostly"\n8,"line one\nline two"\n1,good\n'
+    )
+    path = _tmp() + "/rel.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    back = readers.read_relationships_csv(spark, path)
+    expected = [
         (1, "good"), (2, " average"), (3, "Good "), (4, "très bien"), (5, "moyen–faible"),
         (6, None), (None, "weak"), (7, 'says "fine", mostly'), (8, "line one\nline two"), (1, "good"),
     ]
-    df = spark.createDataFrame(rows, "client_id long, quali_relation string")
-    path = sinks.write_relationships_csv(df, _tmp() + "/rel.csv")
-    back = readers.read_relationships_csv(spark, path)
-    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+    assert sorted((tuple(r) for r in back.collect()), key=repr) == sorted(expected, key=repr)
 
 
 def test_predictions_csv_round_trip_is_exact_and_overwrites(spark):
