@@ -52,7 +52,7 @@ class ModelSettings:
     min_instances_per_node: int = 20
     max_bins: int = 255
     seed: int = 42
-    parallelism: int = 16
+    parallelism: int = 32
 
     def with_(self, **changes) -> "ModelSettings":
         return replace(self, **changes)
