@@ -162,15 +162,35 @@ def backtest_predictions(
     ``prepared`` is model input (see ``prepare``).  Rows of each predicted period
     come from the one fold that predicts it; nothing is deduplicated.
     """
+    preds, _ = backtest_and_live_models(prepared, periods, estimator, windows, parallelism, live=False)
+    return preds
+
+
+def backtest_and_live_models(
+    prepared: DataFrame,
+    periods: list[dt.date],
+    estimator,
+    windows: list[int],
+    parallelism: int | None = None,
+    live: bool = True,
+) -> tuple[DataFrame, dict]:
+    """Backtest predictions of ``windows`` and, with ``live``, each window's live model.
+
+    All fits (folds and live fits) go to one pool, so the live refit runs beside
+    the folds instead of after them.  Folds of different windows may fit on the
+    same periods (the expanding fold t and the sliding fold of window t); each
+    distinct fit range is trained once.  Returns the predictions and a dict from
+    window to its live model (empty without ``live``).
+    """
     if parallelism is None:
         parallelism = ModelSettings().parallelism
-    fold_jobs = []
+    fold_jobs, live_folds = [], {}
     for w in windows:
-        folds, _ = plan_folds(periods, w)
+        folds, live_fold = plan_folds(periods, w)
         fold_jobs += folds
-    # Folds of different windows may fit on the same periods (the expanding fold t
-    # and the sliding fold of window t); each distinct fit range is trained once.
-    ranges = sorted({(f.fit_first, f.fit_last) for f in fold_jobs})
+        if live:
+            live_folds[w] = live_fold
+    ranges = sorted({(f.fit_first, f.fit_last) for f in fold_jobs + list(live_folds.values())})
     fitted = fit_many([(estimator, _slice(prepared, Fold(0, None, a, b, 0))) for a, b in ranges], parallelism)
     model_of = dict(zip(ranges, fitted))
     parts = [
@@ -178,7 +198,8 @@ def backtest_predictions(
         .withColumn("window", F.lit(f.window).cast("int"))
         for f in fold_jobs
     ]
-    return reduce(DataFrame.unionByName, parts)
+    live_models = {w: model_of[(f.fit_first, f.fit_last)] for w, f in live_folds.items()}
+    return reduce(DataFrame.unionByName, parts), live_models
 
 
 def confusion_flags(predictions: DataFrame) -> DataFrame:
@@ -226,7 +247,11 @@ def score_live(prepared: DataFrame, live: DataFrame, periods: list[dt.date], est
                positive_weight: float) -> DataFrame:
     """Fit on the window's live range and score every live row."""
     _, live_fold = plan_folds(periods, window)
-    model = estimator.copy().fit(_slice(prepared, live_fold))
+    return score_with(estimator.copy().fit(_slice(prepared, live_fold)), live, positive_weight)
+
+
+def score_with(model, live: DataFrame, positive_weight: float) -> DataFrame:
+    """Predicted class and churn probability of every live row from a fitted model."""
     scored = model.transform(model_input(live, positive_weight))
     proba = vector_to_array("probability")[1]
     return scored.select(

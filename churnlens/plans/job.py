@@ -65,9 +65,9 @@ def evaluate_and_score(
     prepared = bt.prepare(training, model.positive_weight)
     periods = bt.period_list(prepared)
     bt.check_window(model.window, len(periods))
-    preds = bt.backtest_predictions(prepared, periods, estimator, [model.window], model.parallelism)
+    preds, live_models = bt.backtest_and_live_models(prepared, periods, estimator, [model.window], model.parallelism)
     metrics = bt.pooled_metrics(preds).select(F.lit(description).alias("model"), "accuracy", "precision", "recall")
-    live_preds = bt.score_live(prepared, live, periods, estimator, model.window, model.positive_weight)
+    live_preds = bt.score_with(live_models[model.window], live, model.positive_weight)
     return Evaluation(metrics, live_preds, preds)
 
 

@@ -125,3 +125,25 @@ def test_calibration_bins_partition_the_predictions(spark):
     assert set(got) == {0, 1, 5, 9}
     assert got[9]["n_rows"] == 2 and got[0]["n_rows"] == 2
     assert got[0]["lower"] == 0.0 and got[9]["upper"] == 1.0
+
+
+def test_evaluate_and_score_end_to_end_with_baseline(spark, odd):
+    from churnlens.plans.feature_build import FeatureBuild
+    from churnlens.plans.job import evaluate_and_score
+    from churnlens.sources.readers import InputTables
+
+    tables = InputTables(spark, odd)
+    fb = FeatureBuild(tables.order_lines(), tables.relationships())
+    result = evaluate_and_score(fb.training, fb.live, ModelSettings(window=-1), estimator=MeanChangeClassifier())
+    m = result.metrics.first()
+    assert m["model"] == "MeanChangeClassifier"
+    for name in ("accuracy", "precision", "recall"):
+        assert m[name] is None or 0.0 <= m[name] <= 1.0
+    preds = result.predictions.collect()
+    live_ids = sorted(r["client_id"] for r in fb.live.collect())
+    assert sorted(r["client_id"] for r in preds) == live_ids
+    assert all(r["predicted_churn"] in (0, 1) and 0.0 <= r["predicted_churn_proba"] <= 1.0 for r in preds)
+    n_periods = fb.training.select("date").distinct().count()
+    for bad in (0, -2, n_periods - 1):
+        with pytest.raises(ValueError):
+            evaluate_and_score(fb.training, fb.live, ModelSettings(window=bad), estimator=MeanChangeClassifier())
