@@ -121,3 +121,14 @@ def periods_from_days(days: DataFrame, period: str = "3mo", keep_span: bool = Fa
     )
     extra = ["date_order_first", "date_order_last"] if keep_span else []
     return out.select("client_id", "date", *PANEL_FEATURES, *extra)
+
+
+def period_line_counts(days: DataFrame, period: str = "3mo") -> DataFrame:
+    """Lines per client and period, each client's first order day left out."""
+    w = Window.partitionBy("client_id").orderBy("date_order")
+    return (
+        days.withColumn("_prev", F.lag("date_order").over(w))
+        .where(F.col("_prev").isNotNull())
+        .groupBy("client_id", period_end("date_order", period).alias("date"))
+        .agg(F.sum("n_lines").cast("long").alias("n_lines"))
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import labels, lines, merge, monitoring, panel, validation
+from churnlens.operators import daily, labels, lines, merge, monitoring, panel, validation
 from churnlens.plans.feature_build import FeatureBuild
 from churnlens.session import fresh_dir
 from churnlens.settings import FeatureSettings
@@ -77,11 +77,12 @@ def channel_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.distinct_order_days(feature_build(spark, data_dir).joined)
+    """Client order days, taken from the per-day aggregates (one row per client and day)."""
+    return feature_build(spark, data_dir).days.select("client_id", "date_order")
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.order_gaps(lines.distinct_order_days(feature_build(spark, data_dir).joined))
+    return lines.order_gaps(distinct_order_days(spark, data_dir))
 
 
 def join_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,24 +102,30 @@ def unmatched_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 # Period features.
 
 
+# The single-feature reports read the panel, which is built from per-day partial
+# aggregates; ``panel`` offers the same features straight from lines with gaps.
+
+
 def period_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.period_buckets(feature_build(spark, data_dir).gap_lines)
+    return daily.period_line_counts(feature_build(spark, data_dir).days)
 
 
 def period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.period_sales(feature_build(spark, data_dir).gap_lines)
+    return feature_build(spark, data_dir).panel.select("client_id", "date", "sales_net")
 
 
 def period_mean_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.period_mean_order_gap(feature_build(spark, data_dir).gap_lines)
+    return feature_build(spark, data_dir).panel.select("client_id", "date", "order_time")
 
 
 def period_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.period_distinct_counts(feature_build(spark, data_dir).gap_lines)
+    return feature_build(spark, data_dir).panel.select(
+        "client_id", "date", "n_channels", "n_branches", "n_products", "n_order"
+    )
 
 
 def period_mean_invoice_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.period_mean_invoice_lag(feature_build(spark, data_dir).gap_lines)
+    return feature_build(spark, data_dir).panel.select("client_id", "date", "payment_time")
 
 
 def period_features(spark: SparkSession, data_dir: str) -> DataFrame:

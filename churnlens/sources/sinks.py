@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from churnlens.sources import schemas, versions
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds a committed version of a table."""
-    return versions.latest_version(spark, folder) is not None
-
-
 def write_table(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
     """Write ``df`` as the new contents of the Parquet table at ``folder``."""
     return versions.write_version(df, folder, "parquet", partition_by)
