@@ -125,10 +125,35 @@ def periods_from_days(days: DataFrame, period: str = "3mo", keep_span: bool = Fa
 
 def period_line_counts(days: DataFrame, period: str = "3mo") -> DataFrame:
     """Lines per client and period, each client's first order day left out."""
+    return (
+        _without_first_day(days, period)
+        .groupBy("client_id", "date")
+        .agg(F.sum("n_lines").cast("long").alias("n_lines"))
+    )
+
+
+def _without_first_day(days: DataFrame, period: str) -> DataFrame:
     w = Window.partitionBy("client_id").orderBy("date_order")
     return (
         days.withColumn("_prev", F.lag("date_order").over(w))
         .where(F.col("_prev").isNotNull())
-        .groupBy("client_id", period_end("date_order", period).alias("date"))
-        .agg(F.sum("n_lines").cast("long").alias("n_lines"))
+        .withColumn("date", period_end("date_order", period))
     )
+
+
+def approx_distinct_from_days(days: DataFrame, period: str = "3mo", rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct products and branches per client and period from day sets.
+
+    Each day's set is exploded and merged into a HyperLogLog++ sketch per client
+    and period (partial, fixed memory); a null among the values adds one.
+    """
+    gapped = _without_first_day(days, period)
+
+    def estimate(set_col: str, name: str) -> DataFrame:
+        return (
+            gapped.select("client_id", "date", F.explode_outer(set_col).alias("_v"), F.col(f"{set_col}_null").alias("_n"))
+            .groupBy("client_id", "date")
+            .agg((F.approx_count_distinct("_v", rsd) + F.max("_n")).cast("long").alias(name))
+        )
+
+    return estimate("products", "n_products").join(estimate("branches", "n_branches"), ["client_id", "date"])

@@ -96,6 +96,18 @@ def channel_category(joined: DataFrame) -> DataFrame:
     return joined.groupBy("order_channel").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def channel_category_weighted(typed: DataFrame, relationship_rows: DataFrame) -> DataFrame:
+    """``channel_category`` without joining lines: lines are counted per client and
+    channel first (partially, before the shuffle), then weighted by the client's
+    number of relationship rows ``_k`` (``relationship_rows``: client_id, _k)."""
+    per_client = typed.groupBy("client_id", "order_channel").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_client.join(relationship_rows, "client_id", "inner")
+        .groupBy("order_channel")
+        .agg(F.sum(F.col("_n") * F.col("_k")).cast("long").alias("n_lines"))
+    )
+
+
 def distinct_order_days(joined: DataFrame) -> DataFrame:
     """One row per client and order day."""
     return joined.select("client_id", "date_order").distinct()

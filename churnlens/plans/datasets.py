@@ -73,7 +73,8 @@ def load_joined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined lines per order channel as stored."""
-    return lines.channel_category(feature_build(spark, data_dir).joined)
+    build = feature_build(spark, data_dir)
+    return lines.channel_category_weighted(build.typed_lines, build.client_relations.select("client_id", "_k"))
 
 
 def distinct_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def weekly_period_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_period_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products and branches per client and quarter."""
-    return panel.approx_period_distinct_counts(feature_build(spark, data_dir).gap_lines)
+    return daily.approx_distinct_from_days(feature_build(spark, data_dir).days)
 
 
 # Changes, labels, ranking.

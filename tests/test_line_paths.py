@@ -18,3 +18,10 @@ def test_line_grain_buckets_equal_day_grain_buckets(spark, odd):
     assert_same_rows(
         spark_table(panel.period_buckets(build.gap_lines, "3mo")), spark_table(datasets.period_buckets(spark, odd))
     )
+
+
+def test_channel_counts_without_line_join_equal_joined_counts(spark, odd):
+    from churnlens.operators import lines
+
+    build = datasets.feature_build(spark, odd)
+    assert_same_rows(spark_table(datasets.channel_category(spark, odd)), spark_table(lines.channel_category(build.joined)))
