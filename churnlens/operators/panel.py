@@ -1,9 +1,10 @@
-"""Client x period panel: the seven period features.
+"""Client x period panel computed straight from lines with their order gaps.
 
-Every aggregate here is partial (combined map-side before the shuffle), so a
-hot client's period reaches its reducer as one partial row per map task.
-Distinct counts use per-group sets whose size is bounded by the number of
-distinct values, not by the number of lines.
+The feature build derives the same panel from per-day partial aggregates
+(``operators.daily``), which needs less data movement; this line-grain form is
+the direct statement of each feature and the reference SQL mirrors it.  Every
+aggregate is partial (combined map-side before the shuffle), and distinct
+counts use per-group sets bounded by the number of distinct values.
 """
 
 from __future__ import annotations
@@ -60,22 +61,6 @@ def _aggregate(lines: DataFrame, period: str, exprs) -> DataFrame:
     return with_period(lines, period).groupBy("client_id", "date").agg(*exprs)
 
 
-def period_sales(lines: DataFrame, period: str = "3mo") -> DataFrame:
-    return _aggregate(lines, period, [sales_expr()])
-
-
-def period_mean_order_gap(lines: DataFrame, period: str = "3mo") -> DataFrame:
-    return _aggregate(lines, period, [order_time_expr()])
-
-
-def period_mean_invoice_lag(lines: DataFrame, period: str = "3mo") -> DataFrame:
-    return _aggregate(lines, period, [payment_time_expr()])
-
-
-def period_distinct_counts(lines: DataFrame, period: str = "3mo") -> DataFrame:
-    return _aggregate(lines, period, distinct_count_exprs())
-
-
 def period_features(lines: DataFrame, period: str = "3mo") -> DataFrame:
     """One row per client and period with lines (first order days already removed).
 
@@ -91,18 +76,6 @@ def period_features(lines: DataFrame, period: str = "3mo") -> DataFrame:
     ).select("client_id", "date", *PANEL_FEATURES)
 
 
-def approx_period_distinct_counts(lines: DataFrame, period: str = "3mo", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct products and branches per client and period.
-
-    HyperLogLog++ sketches merge map-side in fixed memory, however many lines or
-    distinct values a client has; null counts as one value.
-    """
-    def approx(c: str) -> F.Column:
-        return (F.approx_count_distinct(c, rsd) + F.max(F.col(c).isNull().cast("int"))).cast("long")
-
-    return _aggregate(lines, period, [approx("product_id").alias("n_products"), approx("branch_id").alias("n_branches")])
-
-
 # Reference SQL (DuckDB) for the panel.  PERIOD_END_SQL maps a period length to the
 # expression of its exclusive end for {d}.
 PERIOD_END_SQL = {
