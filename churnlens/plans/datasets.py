@@ -236,15 +236,26 @@ def churn_rate_by_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts at each stage of the feature build."""
-    build = feature_build(spark, data_dir)
+    """Row counts at each stage of the feature build.
+
+    The per-day table is stored once and every later stage is counted from it;
+    joined lines and lines after the first order day are sums of its line
+    counts, which already include the relationship multiplicity.
+    """
+    tables = InputTables(spark, data_dir)
+    build = FeatureBuild(tables.order_lines(), tables.relationships(), materialize_days=True)
     churn = F.col("churn")
-    return monitoring.row_counts(
+    line_sums = [
+        ("joined_lines", build.days.agg(F.coalesce(F.sum("n_lines"), F.lit(0)).cast("long").alias("n"))),
+        (
+            "lines_after_first_day",
+            daily.period_line_counts(build.days).agg(F.coalesce(F.sum("n_lines"), F.lit(0)).cast("long").alias("n")),
+        ),
+    ]
+    counted = monitoring.row_counts(
         [
             ("raw_lines", build.order_lines),
-            ("joined_lines", build.joined),
             ("profiles", build.profile),
-            ("lines_after_first_day", build.gap_lines),
             ("panel", build.panel),
             ("with_changes", build.changes),
             ("label_1", build.labelled.where(churn == 1)),
@@ -258,6 +269,9 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             ("live", build.live),
         ]
     )
+    for name, total in line_sums:
+        counted = counted.unionByName(total.select(F.lit(name).alias("stage"), "n"))
+    return counted
 
 
 # Stored feature tables.

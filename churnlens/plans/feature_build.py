@@ -35,10 +35,20 @@ from churnlens.settings import FeatureSettings
 class FeatureBuild:
     """Lazily built stages of the feature build for one input and one setting."""
 
-    def __init__(self, order_lines: DataFrame, relationships: DataFrame, settings: FeatureSettings | None = None):
+    def __init__(
+        self,
+        order_lines: DataFrame,
+        relationships: DataFrame,
+        settings: FeatureSettings | None = None,
+        materialize_days: bool = False,
+    ):
+        """``materialize_days`` checkpoints the per-day table, for callers that read
+        several stages in one query (each stage then starts from the stored days
+        instead of re-reading the order lines)."""
         self.order_lines = order_lines
         self.relationships = relationships
         self.settings = settings or FeatureSettings()
+        self.materialize_days = materialize_days
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -79,7 +89,11 @@ class FeatureBuild:
         """Per client and order day aggregates of the joined lines."""
         per_day = daily.day_deltas(self.typed_lines)
         joined = per_day.join(self.client_relations.select("client_id", "_k"), "client_id", "inner")
-        return daily.with_multiplicity(joined, "_k").drop("_k")
+        days = daily.with_multiplicity(joined, "_k").drop("_k")
+        if self.materialize_days:
+            checkpoint_dir(self.order_lines.sparkSession)
+            days = days.checkpoint(eager=True)
+        return days
 
     @cached_property
     def profile(self) -> DataFrame:
