@@ -81,6 +81,20 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*paths) if paths else None
 
 
+def read_batch_buckets(spark: SparkSession, root: str, buckets: list[int]) -> DataFrame:
+    """Rows of the given buckets from the newest committed attempt of every batch.
+
+    Only the folders of those buckets are listed and read.
+    """
+    wanted = {f"bucket={b}" for b in buckets}
+    leaves = []
+    for folder in versions.child_folders(spark, root, prefix="batch-"):
+        latest = versions.latest_version(spark, folder)
+        if latest:
+            leaves += [p for p in versions.child_folders(spark, latest, prefix="bucket=") if p.rsplit("/", 1)[-1] in wanted]
+    return spark.read.parquet(*leaves)
+
+
 def _run_to_sink(df: DataFrame, path: str, checkpoint: str) -> None:
     query = (
         df.writeStream.format("parquet")
@@ -101,6 +115,11 @@ def ingest_order_lines(stream: DataFrame, store: str, quarantine: str, checkpoin
     _run_to_sink(flagged.where(excluded), quarantine, f"{checkpoint}/quarantine")
 
 
+# Client hash buckets of the per-day state; a batch reads only the buckets of the
+# clients it touched, so small batches read a small share of the state.
+STATE_BUCKETS = 64
+
+
 def incremental_period_features(
     stream: DataFrame, coded_relationships: DataFrame, state: str, checkpoint: str, period: str = "3mo"
 ) -> None:
@@ -108,19 +127,25 @@ def incremental_period_features(
 
     Per batch: typed lines with a readable order day join the (static) coded
     relationships; their per-day partial aggregates are appended under
-    ``state/days``; the touched clients' features are rebuilt from all their
-    day rows and appended under ``state/features`` with the batch id.  The
-    current features of a client are those of the latest batch that touched it.
+    ``state/days``, partitioned by client hash bucket; the touched clients'
+    features are rebuilt from all their day rows (read from the touched buckets
+    only) and appended under ``state/features`` with the batch id.  The current
+    features of a client are those of the latest batch that touched it.
     """
     days_root, features_root = f"{state}/days", f"{state}/features"
     spark = stream.sparkSession
+    bucket = F.pmod(F.xxhash64("client_id"), F.lit(STATE_BUCKETS)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = line_ops.parse_dates(conform_order_lines(batch)).where(F.col("date_order").isNotNull())
         joined = line_ops.join_relationships(typed.select(*line_ops.LINE_COLUMNS), coded_relationships)
-        _write_batch(day_deltas(joined), days_root, batch_id)
-        all_days = read_batches(spark, days_root)
-        touched = all_days.where(F.col("batch") == batch_id).select("client_id").distinct()
+        deltas = day_deltas(joined).withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": bucket})
+        written = versions.write_version(deltas, _batch_path(days_root, batch_id), partition_by="bucket")
+        this_batch = spark.read.parquet(written)
+        # At most STATE_BUCKETS values reach the driver.
+        buckets = [r[0] for r in this_batch.select("bucket").distinct().collect()]
+        all_days = read_batch_buckets(spark, days_root, buckets)
+        touched = this_batch.select("client_id").distinct()
         days = merge_days(all_days.where(F.col("batch") <= batch_id).join(touched, "client_id", "left_semi"))
         _write_batch(periods_from_days(days, period), features_root, batch_id)
 
