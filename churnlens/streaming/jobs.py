@@ -81,17 +81,30 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*paths) if paths else None
 
 
-def read_batch_buckets(spark: SparkSession, root: str, buckets: list[int]) -> DataFrame:
-    """Rows of the given buckets from the newest committed attempt of every batch.
+def read_batch_buckets(spark: SparkSession, root: str, buckets: list[int], upto: int) -> DataFrame:
+    """Day state of the given buckets as of batch ``upto``.
 
-    Only the folders of those buckets are listed and read.
+    Reads the newest committed snapshot under ``root/compacted`` taken at or
+    before ``upto`` and the newest committed attempt of every later batch up to
+    ``upto``; only the folders of the given buckets are listed and read.
     """
     wanted = {f"bucket={b}" for b in buckets}
-    leaves = []
+
+    def bucket_leaves(version: str) -> list[str]:
+        return [p for p in versions.child_folders(spark, version, prefix="bucket=") if p.rsplit("/", 1)[-1] in wanted]
+
+    since, leaves = -1, []
+    for folder in reversed(versions.child_folders(spark, f"{root}/compacted", prefix="upto-")):
+        taken = int(folder.rsplit("-", 1)[-1])
+        snapshot = versions.latest_version(spark, folder)
+        if snapshot and taken <= upto:
+            since, leaves = taken, bucket_leaves(snapshot)
+            break
     for folder in versions.child_folders(spark, root, prefix="batch-"):
+        batch_no = int(folder.rsplit("-", 1)[-1])
         latest = versions.latest_version(spark, folder)
-        if latest:
-            leaves += [p for p in versions.child_folders(spark, latest, prefix="bucket=") if p.rsplit("/", 1)[-1] in wanted]
+        if latest and since < batch_no <= upto:
+            leaves += bucket_leaves(latest)
     return spark.read.parquet(*leaves)
 
 
@@ -121,7 +134,12 @@ STATE_BUCKETS = 64
 
 
 def incremental_period_features(
-    stream: DataFrame, coded_relationships: DataFrame, state: str, checkpoint: str, period: str = "3mo"
+    stream: DataFrame,
+    coded_relationships: DataFrame,
+    state: str,
+    checkpoint: str,
+    period: str = "3mo",
+    compact_every: int = 16,
 ) -> None:
     """Keep per-client period features current as lines arrive.
 
@@ -131,6 +149,10 @@ def incremental_period_features(
     features are rebuilt from all their day rows (read from the touched buckets
     only) and appended under ``state/features`` with the batch id.  The current
     features of a client are those of the latest batch that touched it.
+
+    Every ``compact_every`` batches the merged day state is written once under
+    ``state/compacted``; later batches read that snapshot plus newer deltas, so
+    the number of folders a batch reads does not grow with the stream's age.
     """
     days_root, features_root = f"{state}/days", f"{state}/features"
     spark = stream.sparkSession
@@ -144,10 +166,17 @@ def incremental_period_features(
         this_batch = spark.read.parquet(written)
         # At most STATE_BUCKETS values reach the driver.
         buckets = [r[0] for r in this_batch.select("bucket").distinct().collect()]
-        all_days = read_batch_buckets(spark, days_root, buckets)
+        all_days = read_batch_buckets(spark, days_root, buckets, batch_id)
         touched = this_batch.select("client_id").distinct()
-        days = merge_days(all_days.where(F.col("batch") <= batch_id).join(touched, "client_id", "left_semi"))
+        days = merge_days(all_days.join(touched, "client_id", "left_semi"))
         _write_batch(periods_from_days(days, period), features_root, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            snapshot = merge_days(read_batch_buckets(spark, days_root, list(range(STATE_BUCKETS)), batch_id))
+            versions.write_version(
+                snapshot.withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": bucket}),
+                f"{days_root}/compacted/upto-{batch_id:012d}",
+                partition_by="bucket",
+            )
 
     _run_available(stream, handle, checkpoint)
 

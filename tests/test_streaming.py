@@ -38,7 +38,7 @@ def test_features_across_batches_and_restart_equal_batch_panel(spark, odd):
 
     def run() -> None:
         stream = jobs.order_line_stream(spark, arrivals, file_glob="part-*.parquet")
-        jobs.incremental_period_features(stream, coded, f"{work}/state", f"{work}/checkpoint")
+        jobs.incremental_period_features(stream, coded, f"{work}/state", f"{work}/checkpoint", compact_every=2)
 
     deliver(1)
     deliver(2)
@@ -48,6 +48,9 @@ def test_features_across_batches_and_restart_equal_batch_panel(spark, odd):
     run()
     run()
 
+    from churnlens.sources import versions
+
+    assert len(versions.child_folders(spark, f"{work}/state/days/compacted", prefix="upto-")) == 2
     got = spark_table(jobs.current_features(spark, f"{work}/state"))
     assert_same_rows(got, spark_table(feature_build(spark, odd).panel))
 
