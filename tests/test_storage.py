@@ -99,3 +99,19 @@ def test_versioned_write_replaces_without_deleting(spark):
     second = sinks.write_table(spark.createDataFrame([(2,), (3,)], "a long"), folder)
     assert sorted(r[0] for r in sinks.read_table(spark, folder, ["a"]).collect()) == [2, 3]
     assert versions.complete_versions(spark, folder) == [first, second]
+
+
+def test_file_fingerprint_follows_files(spark):
+    import time
+
+    from churnlens.sources.store import file_fingerprint, input_fingerprint
+
+    folder = _tmp() + "/lines"
+    spark.createDataFrame([(1, "x")], "k long, v string").write.parquet(folder)
+    first = file_fingerprint(spark.read.parquet(folder).select("k"))
+    assert first is not None and first == file_fingerprint(spark.read.parquet(folder))
+    time.sleep(1.1)
+    spark.createDataFrame([(2, "y")], "k long, v string").write.mode("append").parquet(folder)
+    assert file_fingerprint(spark.read.parquet(folder)) != first
+    in_memory = spark.createDataFrame([(1, "x")], "k long, v string")
+    assert input_fingerprint(in_memory).startswith("rows:")
