@@ -162,7 +162,8 @@ def incremental_period_features(
         typed = line_ops.parse_dates(conform_order_lines(batch)).where(F.col("date_order").isNotNull())
         joined = line_ops.join_relationships(typed.select(*line_ops.LINE_COLUMNS), coded_relationships)
         deltas = day_deltas(joined).withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": bucket})
-        written = versions.write_version(deltas, _batch_path(days_root, batch_id), partition_by="bucket")
+        # Clustered by bucket, each bucket folder of the batch gets about one file.
+        written = versions.write_version(deltas.repartition("bucket"), _batch_path(days_root, batch_id), partition_by="bucket")
         this_batch = spark.read.parquet(written)
         # At most STATE_BUCKETS values reach the driver.
         buckets = [r[0] for r in this_batch.select("bucket").distinct().collect()]
@@ -173,7 +174,7 @@ def incremental_period_features(
         if (batch_id + 1) % compact_every == 0:
             snapshot = merge_days(read_batch_buckets(spark, days_root, list(range(STATE_BUCKETS)), batch_id))
             versions.write_version(
-                snapshot.withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": bucket}),
+                snapshot.withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": bucket}).repartition("bucket"),
                 f"{days_root}/compacted/upto-{batch_id:012d}",
                 partition_by="bucket",
             )
