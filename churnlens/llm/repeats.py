@@ -66,10 +66,25 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
+def _echoes(anchors: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """For each window, whether its anchor may stand at two places of its run.
+
+    Only then can windows of one run be equal to each other, as in text that
+    repeats itself at a short distance.
+    """
+    edge = np.zeros(SPREAD - 1, np.uint64)
+    chosen = np.flatnonzero(anchors == ~_smallest(~np.concatenate([edge, anchor, edge]), SPREAD))
+    same = (anchors[chosen[1:]] == anchors[chosen[:-1]]) & (np.diff(chosen) <= SPREAD)
+    change = np.zeros(len(anchor) + 1, np.int32)
+    np.add.at(change, np.clip(chosen[1:][same] - SPREAD, 0, len(anchor)), 1)
+    np.add.at(change, np.clip(chosen[:-1][same] + 1, 0, len(anchor)), -1)
+    return np.cumsum(change[:-1]) > 0
+
+
 def _runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text, first window, windows, rank of anchor and of the run."""
+    """Runs of windows with one anchor: text, first window, windows, rank of anchor and of the run, echo."""
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
     anchors, whole = _ranks(data)
     anchor = _smallest(anchors, SPREAD)
     new = np.ones(len(anchor), bool)
@@ -93,7 +108,8 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     first, size = first[owner] + step, np.minimum(size[owner] - step, SPREAD)
     run = mixed(whole[first] * np.uint64(0xD6E8FEB86659FD93) + whole[first + size - 1] + size.astype(np.uint64))
     text = np.searchsorted(starts, first, side="right") - 1
-    return text, first - starts[text], size, anchor[first], run
+    echo = np.append(0, np.cumsum(_echoes(anchors, anchor)))
+    return text, first - starts[text], size, anchor[first], run, echo[first + size] > echo[first]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -104,10 +120,10 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, starts = utf8(batch.column(2))
         for low, _, part, begin in slices(data, starts):
-            text, first, size, anchor, run = _runs(part, begin)
+            text, first, size, anchor, run, echo = _runs(part, begin)
             rows = pa.array(text + low)
             columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first), pa.array(size.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*columns, _signed(anchor), _signed(run)], names=["id", "crc", "first", "size", "anchor", "run"])
+            yield pa.RecordBatch.from_arrays([*columns, _signed(anchor), _signed(run), pa.array(echo)], names=["id", "crc", "first", "size", "anchor", "run", "echo"])
 
 
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,14 +184,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.crc32(text_col).alias("crc"), F.col(text_col).alias("text"))
     texts = texts.where(F.octet_length("text") >= LENGTH)
     kind = docs.schema[id_col].dataType.simpleString()
-    runs = texts.mapInArrow(_find_runs, f"id {kind}, crc long, first long, size int, anchor long, run long")
+    runs = texts.mapInArrow(_find_runs, f"id {kind}, crc long, first long, size int, anchor long, run long, echo boolean")
     anchors = (
         runs.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("run").alias("low"), F.max("run").alias("high"))
-        .where("n > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("differs"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("run").alias("low"), F.max("run").alias("high"), F.max("echo").alias("echo"))
+        .where("n > 1 or echo")
+        .select("anchor", ((F.col("low") != F.col("high")) | (F.col("n") == 1)).alias("differs"))
     )
-    alive = stored(runs.join(anchors, "anchor"), "runs")
+    alive = stored(runs.drop("echo").join(anchors, "anchor"), "runs")
     own = F.xxhash64("id", "crc", "first")
     counts = alive.where("differs").groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.min(own).alias("shown"))
     # Of equal runs one shows its windows to those that differ around the same anchor.
