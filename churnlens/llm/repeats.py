@@ -11,8 +11,9 @@ positions that are not yet unique:
    have equal anchors; a window whose anchor occurs once is unique;
 2. neighbouring windows with one anchor form a run, ranked as a whole; windows of a
    run that occurs more than once are repeated;
-3. only runs at the edges of repeated passages are left; their windows are ranked
-   one by one.
+3. only runs at the edges of repeated passages are left.  Up to ``STEP`` of their
+   windows share a core, placed by the anchor; where the core occurs once the windows
+   are unique, and the others are ranked one by one.
 
 Ranks are 64-bit hashes.  Two different strings meet with a chance of about 2^-64.
 """
@@ -26,12 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import stored
+from churnlens.llm.storage import matching, stored
 from churnlens.llm.text import mixed, slices, utf8
 
 LENGTH = 200
 ANCHOR = 64
 SPREAD = LENGTH - ANCHOR + 1
+STEP = 16
 _BYTE_RANKS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -44,17 +46,17 @@ def _joined(ranks: np.ndarray, step: int) -> np.ndarray:
     return out
 
 
-def _ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of all strings of ``ANCHOR`` and of ``LENGTH`` bytes, by doubling."""
+def _ranks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of all strings of ``ANCHOR`` and of ``length`` bytes, by doubling."""
     ranks, size = _BYTE_RANKS[data], 1
     while size < ANCHOR:
         ranks = _joined(ranks, size)
         size *= 2
     anchors = ranks
-    while size * 2 <= LENGTH:
+    while size * 2 <= length:
         ranks = _joined(ranks, size)
         size *= 2
-    return anchors, _joined(ranks, LENGTH - size)
+    return anchors, _joined(ranks, length - size)
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -85,7 +87,7 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: text, first window, windows, rank of anchor and of the run, echo."""
     if len(data) < LENGTH:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
-    anchors, whole = _ranks(data)
+    anchors, whole = _ranks(data, LENGTH)
     anchor = _smallest(anchors, SPREAD)
     new = np.ones(len(anchor), bool)
     new[1:] = anchor[1:] != anchor[:-1]
@@ -126,19 +128,49 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*columns, _signed(anchor), _signed(run), pa.array(echo)], names=["id", "crc", "first", "size", "anchor", "run", "echo"])
 
 
-def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rank of each single window of the runs in question."""
+def _cores(data: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the core of each window begins, and the ranks of all strings as long as a core.
+
+    A window's first smallest-ranked string is its anchor.  Counted from there the
+    windows fall into groups of ``STEP``; what all of a group have in common is its core.
+    """
+    anchors, _ = _ranks(data, LENGTH)
+    place = np.arange(len(anchors), dtype=np.uint64)
+    low = np.uint64(0xFFFFFFFF)
+    first = _smallest((anchors & ~low) | place, SPREAD) & low
+    anchor = first[windows].astype(np.int64)
+    return anchor - (anchor - windows) // STEP * STEP, _ranks(data, LENGTH - STEP + 1)[1]
+
+
+def _asked(runs: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of the runs that show them, and which of these are still open."""
+    shown = [run for run in runs if run["shown"]]
+    windows = [np.arange(run["first"], run["first"] + run["size"]) for run in shown]
+    return np.concatenate(windows), np.repeat([not run["repeated"] for run in shown], [run["size"] for run in shown])
+
+
+def _find_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, starts = utf8(batch.column(2))
         for row, runs in enumerate(batch.column(3).to_pylist()):
-            asked = [run for run in runs if run["shown"]]
-            if not asked:
-                continue
-            windows = np.concatenate([np.arange(run["first"], run["first"] + run["size"]) for run in asked])
-            open_ = np.repeat([not run["repeated"] for run in asked], [run["size"] for run in asked])
-            _, whole = _ranks(data[starts[row] : starts[row + 1]])
+            text = data[starts[row] : starts[row + 1]]
+            core, ranks = _cores(text, _asked(runs)[0])
+            core = np.unique(core)
+            rows = pa.array(np.full(len(core), row))
+            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(core), _signed(ranks[core])]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "crc", "core", "rank"])
+
+
+def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, starts = utf8(batch.column(2))
+        for row, (runs, known) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())):
+            text = data[starts[row] : starts[row + 1]]
+            windows, open_ = _asked(runs)
+            left = np.isin(_cores(text, windows)[0], known)
+            windows, open_ = windows[left], open_[left]
             rows = pa.array(np.full(len(windows), row))
-            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(windows), _signed(whole[windows])]
+            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(windows), _signed(_ranks(text, LENGTH)[1][windows])]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(open_)], names=["id", "crc", "window", "rank", "open"])
 
 
@@ -202,8 +234,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .unionByName(alive.where("not differs").select("id", "crc", "first", "size", F.lit(True).alias("repeated"), F.lit(False).alias("shown")))
     )
     per_text = judged.groupBy("id", "crc").agg(F.collect_list(F.struct("first", "size", "repeated", "shown")).alias("runs"))
-    touched = stored(texts.join(per_text, ["id", "crc"]).dropDuplicates(["id", "crc"]), "touched")
-    windows = touched.mapInArrow(_find_windows, f"id {kind}, crc long, window long, rank long, open boolean")
+    per_text = stored(per_text, "per_text")
+    touched = matching(texts, per_text.select("id", "crc"), ["id", "crc"], "left_semi").dropDuplicates(["id", "crc"])
+    touched = stored(touched.join(per_text, ["id", "crc"]), "touched")
+    edges = touched.where(F.exists("runs", lambda run: run["shown"]))
+    cores = stored(edges.mapInArrow(_find_cores, f"id {kind}, crc long, core long, rank long"), "cores")
+    known = cores.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
+    known = cores.join(known, "rank").groupBy("id", "crc").agg(F.collect_list("core").alias("cores"))
+    windows = edges.join(known, ["id", "crc"]).mapInArrow(_find_windows, f"id {kind}, crc long, window long, rank long, open boolean")
     known = windows.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
     more = windows.where("open").join(known, "rank").groupBy("id", "crc").agg(F.collect_list("window").alias("windows"))
     schema = f"id {kind}, crc long, spans array<struct<begin:long,end:long>>, kept binary, kept_text string"

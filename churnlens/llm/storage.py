@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnlens.session import fresh_dir
 
+BROADCAST_ROWS = 1_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps and lost executors never redo its work."""
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def matching(texts: DataFrame, keys: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join whole texts with a narrow stored table of distinct keys.
+
+    Up to ``BROADCAST_ROWS`` keys go to the tasks that read the texts, which then stay
+    where they are; a longer table is joined by a shuffle.
+    """
+    small = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return texts.join(F.broadcast(keys) if small else keys, on, how)
