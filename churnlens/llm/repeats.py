@@ -34,6 +34,8 @@ LENGTH = 200
 ANCHOR = 64
 SPREAD = LENGTH - ANCHOR + 1
 STEP = 16
+#: Small enough for a slice's ranks to stay in a processor's cache.
+SLICE_BYTES = 1 << 16
 _BYTE_RANKS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -46,17 +48,18 @@ def _joined(ranks: np.ndarray, step: int) -> np.ndarray:
     return out
 
 
-def _ranks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of all strings of ``ANCHOR`` and of ``length`` bytes, by doubling."""
+def _ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of all strings of ``ANCHOR`` bytes and of twice as many, by doubling."""
     ranks, size = _BYTE_RANKS[data], 1
     while size < ANCHOR:
         ranks = _joined(ranks, size)
         size *= 2
-    anchors = ranks
-    while size * 2 <= length:
-        ranks = _joined(ranks, size)
-        size *= 2
-    return anchors, _joined(ranks, length - size)
+    return ranks, _joined(ranks, ANCHOR)
+
+
+def _longer(doubled: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of all strings of ``length`` bytes from those of ``2 * ANCHOR``, which may overlap."""
+    return _joined(doubled, length - 2 * ANCHOR)
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,7 +90,8 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: text, first window, windows, rank of anchor and of the run, echo."""
     if len(data) < LENGTH:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
-    anchors, whole = _ranks(data, LENGTH)
+    anchors, doubled = _ranks(data)
+    whole = _longer(doubled, LENGTH)
     anchor = _smallest(anchors, SPREAD)
     new = np.ones(len(anchor), bool)
     new[1:] = anchor[1:] != anchor[:-1]
@@ -121,7 +125,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, starts = utf8(batch.column(2))
-        for low, _, part, begin in slices(data, starts):
+        for low, _, part, begin in slices(data, starts, SLICE_BYTES):
             text, first, size, anchor, run, echo = _runs(part, begin)
             rows = pa.array(text + low)
             columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first), pa.array(size.astype(np.int32))]
@@ -129,17 +133,17 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cores(data: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the core of each window begins, and the ranks of all strings as long as a core.
+    """Where the core of each window begins, and the ranks of all strings of ``2 * ANCHOR`` bytes.
 
     A window's first smallest-ranked string is its anchor.  Counted from there the
     windows fall into groups of ``STEP``; what all of a group have in common is its core.
     """
-    anchors, _ = _ranks(data, LENGTH)
+    anchors, doubled = _ranks(data)
     place = np.arange(len(anchors), dtype=np.uint64)
     low = np.uint64(0xFFFFFFFF)
     first = _smallest((anchors & ~low) | place, SPREAD) & low
     anchor = first[windows].astype(np.int64)
-    return anchor - (anchor - windows) // STEP * STEP, _ranks(data, LENGTH - STEP + 1)[1]
+    return anchor - (anchor - windows) // STEP * STEP, doubled
 
 
 def _asked(runs: list[dict]) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +158,8 @@ def _find_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, starts = utf8(batch.column(2))
         for row, runs in enumerate(batch.column(3).to_pylist()):
             text = data[starts[row] : starts[row + 1]]
-            core, ranks = _cores(text, _asked(runs)[0])
-            core = np.unique(core)
+            core, doubled = _cores(text, _asked(runs)[0])
+            core, ranks = np.unique(core), _longer(doubled, LENGTH - STEP + 1)
             rows = pa.array(np.full(len(core), row))
             columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(core), _signed(ranks[core])]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "crc", "core", "rank"])
@@ -167,10 +171,11 @@ def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row, (runs, known) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())):
             text = data[starts[row] : starts[row + 1]]
             windows, open_ = _asked(runs)
-            left = np.isin(_cores(text, windows)[0], known)
+            core, doubled = _cores(text, windows)
+            left = np.isin(core, known)
             windows, open_ = windows[left], open_[left]
             rows = pa.array(np.full(len(windows), row))
-            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(windows), _signed(_ranks(text, LENGTH)[1][windows])]
+            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(windows), _signed(_longer(doubled, LENGTH)[windows])]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(open_)], names=["id", "crc", "window", "rank", "open"])
 
 
@@ -242,6 +247,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = cores.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
     known = cores.join(known, "rank").groupBy("id", "crc").agg(F.collect_list("core").alias("cores"))
     windows = edges.join(known, ["id", "crc"]).mapInArrow(_find_windows, f"id {kind}, crc long, window long, rank long, open boolean")
+    windows = stored(windows, "windows")
     known = windows.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
     more = windows.where("open").join(known, "rank").groupBy("id", "crc").agg(F.collect_list("window").alias("windows"))
     schema = f"id {kind}, crc long, spans array<struct<begin:long,end:long>>, kept binary, kept_text string"
