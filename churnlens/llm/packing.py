@@ -17,6 +17,7 @@ its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -32,6 +33,9 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 END = 1
 SEPARATOR = "<|endoftext|>"
 CACHED_WORDS = 400_000
+#: A word of Latin letters with ASCII signs behind it.  The tokenizer always parts the two,
+#: and lower-casing such letters needs no look at their neighbours.
+_LATIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+)([!-/:-@\[-`{-~]*)")
 
 
 class WordIds(dict):
@@ -46,12 +50,38 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        self.pieces: dict[str, bytes] = {}
+        # Byte-level vocabularies write a byte as a character: itself if visible, else one from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.characters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
+    def _piece(self, letters: str) -> bytes:
+        ids = self.pieces.get(letters)
+        if ids is None:
+            text = letters.encode().decode("latin-1").translate(self.characters)
+            ids = self.pieces[letters] = np.array([t.id for t in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
+        return ids
+
     def learn(self, missing: list[str]) -> None:
-        """Tokenise new words in runs, with a special token between them to find the ends."""
+        """Tokenise new words.
+
+        Letters go straight to the vocabulary, so that a word is worked on once for
+        all signs behind it.  Other words are tokenised in runs, with a special
+        token between them to find the ends.
+        """
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces.clear()
+        other = []
+        for word in missing:
+            parts = _LATIN_WORD.fullmatch(word)
+            if parts and (not parts[2] or parts[2] in self):
+                self[word] = self._piece(parts[1].lower()) + (self[parts[2]] if parts[2] else b"")
+            else:
+                other.append(word)
+        missing = other
         plain = [w for w in missing if "<|" not in w and "|>" not in w] if self.separator is not None else []
         for low in range(0, len(plain), 256):
             part = plain[low : low + 256]
@@ -142,8 +172,11 @@ def _repeat_counts(rows: np.ndarray, counts: np.ndarray, steps: int = 300) -> np
     def used(x: np.ndarray) -> np.ndarray:
         return np.bincount(rows.ravel(), (x[:, None] * use).ravel(), size)
 
-    degree = np.bincount(rows[rows > 0], minlength=size)
-    rate = 1 / max((use * use * degree[rows]).sum(1).max() * 4, 1e-12)
+    # The largest step that still converges, from the operator's norm by power iteration.
+    probe = np.ones(len(rows))
+    for _ in range(20):
+        probe = (used(probe / np.linalg.norm(probe))[rows] * use).sum(1)
+    rate = 0.9 / np.linalg.norm(probe)
     goal, x = counts * scale, np.zeros(len(rows))
     ahead, pace = x, 1.0
     for _ in range(steps):
@@ -165,15 +198,19 @@ def plan_packing(histogram: dict[int, int], length: int) -> list[tuple[tuple[int
         left[size] = count
     plan = [((length,), int(left[length]))] if left[length] else []
     left[length] = 0
-    present = np.flatnonzero(left)
-    rows = _combinations(present, left[present], length) if len(present) else np.zeros((0, 4), int)
-    if len(rows):
-        wanted = _repeat_counts(rows, left.astype(float))
+    packed = True
+    while packed and left.any():
+        # What rounding leaves over is solved again, as long as that fills sequences.
+        packed = False
+        present = np.flatnonzero(left)
+        rows = _combinations(present, left[present], length)
+        wanted = _repeat_counts(rows, left.astype(float)) if len(rows) else np.zeros(0)
         for i in np.argsort(-wanted, kind="stable"):
             filling = tuple(int(x) for x in rows[i] if x)
             most = min(left[x] // filling.count(x) for x in filling)
             times = int(min(most, np.floor(wanted[i] + 0.5)))
             if times:
+                packed = True
                 plan.append((filling, times))
                 for x in filling:
                     left[x] -= times

@@ -258,7 +258,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every repeated passage taken out of its texts; all rows and columns stay."""
     found = repeated_passages(docs, id_col, text_col)
-    found = found.select(F.col("id").alias("_id"), F.col("crc").alias("_crc"), F.col("kept_text").alias("_kept"))
-    same = (F.col(id_col) == F.col("_id")) & (F.crc32(text_col) == F.col("_crc"))
-    text = F.when(F.col("_id").isNotNull(), F.col("_kept")).otherwise(F.col(text_col))
-    return docs.join(found, same, "left").withColumn(text_col, text).select(docs.columns)
+    found = stored(found.select(F.col("id").alias(id_col), F.col("crc").alias("_crc"), F.col("kept_text").alias("_kept")), "cut")
+    keyed = docs.withColumn("_crc", F.crc32(text_col))
+    # Only the texts that change leave their place.
+    whole = matching(keyed, found.select(id_col, "_crc"), [id_col, "_crc"], "left_anti").select(docs.columns)
+    cut = keyed.drop(text_col).join(found, [id_col, "_crc"]).withColumnRenamed("_kept", text_col)
+    return whole.unionByName(cut.select(docs.columns))
