@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Amounts are summed as decimals with two places so that a sum does not depend on
-# the order rows arrive in; 38 digits leave room for any realistic total.
-AMOUNT_TYPE = "decimal(28,2)"
+# Amounts are summed as decimals so that a sum does not depend on the order rows
+# arrive in; six places keep parts of a cent, and 38 digits leave room for any total.
+AMOUNT_TYPE = "decimal(28,6)"
 
 
 def _col(c: str | Column) -> Column:
@@ -20,13 +20,13 @@ def is_finite(c: str | Column) -> Column:
 
 
 def amount(c: str | Column) -> Column:
-    """A finite amount as a two-place decimal; NaN and infinities become null."""
+    """A finite amount as a six-place decimal; NaN and infinities become null."""
     x = _col(c)
     return F.when(is_finite(x), x.cast(AMOUNT_TYPE))
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Sum of amounts with at most two decimals, exact, rounded to a double once.
+    """Sum of amounts with at most six decimals, exact, rounded to a double once.
 
     NaN anywhere makes the sum NaN; an infinity makes it that infinity (or NaN when
     both signs occur), as a floating-point sum would.  Nulls are skipped.
@@ -84,7 +84,7 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 # Reference SQL (DuckDB) templates matching the expressions above; {c} is a column.
 EXACT_SUM_SQL = (
     "CASE WHEN count(*) FILTER (WHERE NOT isfinite({c})) > 0 THEN sum({c}) "
-    "ELSE CAST(sum(CASE WHEN isfinite({c}) THEN CAST({c} AS DECIMAL(28,2)) END) AS DOUBLE) END"
+    "ELSE CAST(sum(CASE WHEN isfinite({c}) THEN CAST({c} AS DECIMAL(28,6)) END) AS DOUBLE) END"
 )
 TRUNCATED_MEAN_SQL = "CAST(trunc(avg({c})) AS BIGINT)"
 DISTINCT_WITH_NULL_SQL = "CAST(count(DISTINCT {c}) + max(CAST({c} IS NULL AS INTEGER)) AS BIGINT)"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A 4-digit year, a 1- or 2-digit month and a 1- or 2-digit day joined by '-',
-# with nothing else around them; ASCII digits only.
-DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# with nothing else around them, not even a line break; ASCII digits only.
+DAY_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_day(col: str | Column, dtype: T.DataType | None = None) -> Column:

@@ -14,7 +14,6 @@ each fit itself being a distributed MLlib job.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -111,24 +110,20 @@ def _slice(prepared: DataFrame, fold: Fold) -> DataFrame:
     return prepared.where((d >= F.lit(fold.fit_first)) & (d <= F.lit(fold.fit_last)))
 
 
-# Model-input rows per partition.  Boosted-tree training runs several Spark jobs
-# per tree, so for the (bounded) training table fewer, fuller partitions mean
-# fewer tasks per job.
-ROWS_PER_PARTITION = 250_000
+# Boosted-tree training runs several Spark jobs per tree over a table of at most
+# ``n_clients`` rows per period, so a few partitions serve it best.
+MODEL_PARTITIONS = 4
 
 
 def prepare(training: DataFrame, positive_weight: float) -> DataFrame:
     """Model input of the training table, checkpointed so every fold reads one copy.
 
-    The table holds at most ``n_clients`` rows per period; it is spread over one
-    partition per ``ROWS_PER_PARTITION`` rows before the checkpoint.
+    Rows always lie in the same partitions and order, whatever order they arrive
+    in, so that the same rows and seed give the same model.
     """
     checkpoint_dir(training.sparkSession)
-    rows = model_input(training, positive_weight).checkpoint(eager=True)
-    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
-    if rows.rdd.getNumPartitions() == parts:
-        return rows
-    return rows.repartition(parts).checkpoint(eager=True)
+    rows = model_input(training, positive_weight).repartition(MODEL_PARTITIONS, "client_id")
+    return rows.sortWithinPartitions("date", "client_id").checkpoint(eager=True)
 
 
 def _predictions(model, rows: DataFrame) -> DataFrame:

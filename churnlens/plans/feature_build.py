@@ -26,7 +26,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.partitioning import spread_narrow_input
 from churnlens.operators import daily, labels, lines, merge
 from churnlens.session import checkpoint_dir
 from churnlens.settings import FeatureSettings
@@ -60,7 +59,7 @@ class FeatureBuild:
 
     @cached_property
     def typed_lines(self) -> DataFrame:
-        typed = lines.parse_dates(spread_narrow_input(self.order_lines)).where(
+        typed = lines.parse_dates(self.order_lines).where(
             F.col("date_order").isNotNull() & F.col("client_id").isNotNull()
         )
         return typed.select(*lines.LINE_COLUMNS)

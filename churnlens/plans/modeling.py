@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.ranking import with_global_position
 from churnlens.ml import backtest as bt
 from churnlens.ml.estimators import MeanChangeClassifier, weighted_gbt
 from churnlens.ml.features import assemble_features as assemble
@@ -74,6 +75,20 @@ def score_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.score_live(p.prepared, p.live, p.periods, weighted_gbt(), -1, ModelSettings().positive_weight)
 
 
+def value_at_risk_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live clients by churn probability times latest sales, the most worth saving first.
+
+    Negative sales rank below zero and NaN sales last; equal values go by client.
+    """
+    p = _Prepared(spark, data_dir)
+    scored = bt.score_live(p.prepared, p.live, p.periods, weighted_gbt(), -1, ModelSettings().positive_weight)
+    valued = scored.join(p.live.select("client_id", "sales_net"), "client_id")
+    valued = valued.withColumn("value_at_risk", F.col("predicted_churn_proba") * F.col("sales_net"))
+    order = [F.isnan("value_at_risk"), F.desc("value_at_risk"), F.col("client_id")]
+    ranked = with_global_position(valued, order)
+    return ranked.select("position", "client_id", "sales_net", "predicted_churn", "predicted_churn_proba", "value_at_risk")
+
+
 def _backtest(spark: SparkSession, data_dir: str, window: int, estimator=None) -> DataFrame:
     p = _Prepared(spark, data_dir)
     preds = bt.backtest_predictions(p.prepared, p.periods, estimator or weighted_gbt(), [window])

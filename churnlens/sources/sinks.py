@@ -30,14 +30,13 @@ FEATURE_PARTS = ("training", "live")
 def write_feature_tables(training: DataFrame, live: DataFrame, folder: str) -> tuple[str, str]:
     """Store training and live tables as one new version under ``folder``.
 
-    Both are Parquet partitioned by period date, so a fold reads only its
-    periods.  The pair counts as stored once both have committed; returns the
+    An empty table is stored with its columns.  The pair counts as stored once both have committed; returns the
     two table paths.
     """
     base = versions.new_version_path(folder)
     train_path, live_path = f"{base}/training", f"{base}/live"
-    training.write.mode("errorifexists").partitionBy("date").parquet(train_path)
-    live.write.mode("errorifexists").partitionBy("date").parquet(live_path)
+    training.write.mode("errorifexists").parquet(train_path)
+    live.write.mode("errorifexists").parquet(live_path)
     return train_path, live_path
 
 

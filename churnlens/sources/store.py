@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,36 +33,12 @@ def content_fingerprint(df: DataFrame) -> str:
     return f"{totals['n']}:{totals['h']}:{totals['h2']}"
 
 
-def file_fingerprint(df: DataFrame) -> str | None:
-    """Hash of (path, size, modification time) of the files ``df`` reads; None when it reads none."""
-    files = sorted(df.inputFiles())
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    # Listings and input paths may spell the scheme differently (file:/ or file:///).
-    wanted = {urlparse(f).path for f in files}
-    entries = []
-    for parent in sorted({f.rsplit("/", 1)[0] for f in files}):
-        path = jvm.org.apache.hadoop.fs.Path(parent)
-        for status in path.getFileSystem(conf).listStatus(path):
-            name = urlparse(status.getPath().toString()).path
-            if name in wanted:
-                entries.append((name, status.getLen(), status.getModificationTime()))
-    if len(entries) != len(wanted):
-        return None
-    digest = hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
-    return f"files:{len(entries)}:{digest}"
-
-
-def input_fingerprint(df: DataFrame) -> str:
-    """File fingerprint for file-backed inputs, content fingerprint otherwise."""
-    return file_fingerprint(df) or f"rows:{content_fingerprint(df)}"
+#: Raised when the features of equal inputs change.
+FEATURE_VERSION = 2
 
 
 def store_key(settings: dict, inputs: dict[str, DataFrame]) -> str:
-    payload = {"settings": settings, "inputs": {name: input_fingerprint(df) for name, df in sorted(inputs.items())}}
+    payload = {"version": FEATURE_VERSION, "settings": settings, "inputs": {name: content_fingerprint(df) for name, df in sorted(inputs.items())}}
     return hashlib.sha256(json.dumps(payload, sort_keys=True, default=str).encode()).hexdigest()[:32]
 
 

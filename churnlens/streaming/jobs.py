@@ -164,9 +164,12 @@ def incremental_period_features(
         deltas = day_deltas(joined).withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": bucket})
         # Clustered by bucket, each bucket folder of the batch gets about one file.
         written = versions.write_version(deltas.repartition("bucket"), _batch_path(days_root, batch_id), partition_by="bucket")
-        this_batch = spark.read.parquet(written)
+        this_batch = spark.read.schema(deltas.schema).parquet(written)
         # At most STATE_BUCKETS values reach the driver.
         buckets = [r[0] for r in this_batch.select("bucket").distinct().collect()]
+        if not buckets:
+            # No line of this delivery can be used or has a relationship row.
+            return
         all_days = read_batch_buckets(spark, days_root, buckets, batch_id)
         touched = this_batch.select("client_id").distinct()
         days = merge_days(all_days.join(touched, "client_id", "left_semi"))

@@ -5,7 +5,6 @@ The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -14,9 +13,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from frames import data_root
 
 
 @pytest.fixture(scope="session")

@@ -5,11 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 
 
+def data_root() -> Path:
+    """The folder holding the table folders."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 class Table:
     """Column names and rows as plain Python values (None for null, nan for NaN)."""
 

@@ -11,7 +11,7 @@ from frames import assert_same_rows, duck_query, spark_table
 @pytest.mark.parametrize("name", sorted(modeling.REFERENCE_SQL))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_model_report_matches_sql(spark, name, scale):
-    from conftest import data_root
+    from frames import data_root
 
     folder = str(data_root() / scale)
     actual = spark_table(getattr(modeling, name)(spark, folder))

@@ -59,3 +59,17 @@ def test_parse_day_is_strict(spark):
     got = [r[0] for r in df.select(parse_day(F.col("s"))).collect()]
     assert got == [dt.date(2021, 3, 5), dt.date(2021, 3, 5), None, None, None, None,
                    None, None, None, None, None, dt.date(2024, 2, 29)]
+
+
+def test_line_breaks_after_a_date_make_it_unreadable(spark):
+    from churnlens.functions.dates import parse_day
+
+    days = spark.createDataFrame([("2021-03-05",), ("2021-03-05\n",), ("2021-3-5\r\n",)], "d string")
+    assert [row[0] is None for row in days.select(parse_day("d")).collect()] == [False, True, True]
+
+
+def test_sums_keep_parts_of_a_cent(spark):
+    from churnlens.functions.arithmetic import exact_sum
+
+    sales = spark.createDataFrame([(0.004,), (0.004,), (0.125,)], "s double")
+    assert sales.agg(exact_sum("s")).first()[0] == 0.133

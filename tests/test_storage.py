@@ -101,17 +101,17 @@ def test_versioned_write_replaces_without_deleting(spark):
     assert versions.complete_versions(spark, folder) == [first, second]
 
 
-def test_file_fingerprint_follows_files(spark):
-    import time
-
-    from churnlens.sources.store import file_fingerprint, input_fingerprint
-
-    folder = _tmp() + "/lines"
-    spark.createDataFrame([(1, "x")], "k long, v string").write.parquet(folder)
-    first = file_fingerprint(spark.read.parquet(folder).select("k"))
-    assert first is not None and first == file_fingerprint(spark.read.parquet(folder))
-    time.sleep(1.1)
-    spark.createDataFrame([(2, "y")], "k long, v string").write.mode("append").parquet(folder)
-    assert file_fingerprint(spark.read.parquet(folder)) != first
-    in_memory = spark.createDataFrame([(1, "x")], "k long, v string")
-    assert input_fingerprint(in_memory).startswith("rows:")
+def test_empty_feature_tables_are_stored_and_read(spark, tmp_path):
+    from churnlens.sources.store import FeatureTableStore
+
+    store = FeatureTableStore(spark, str(tmp_path))
+    empty = spark.createDataFrame([], "client_id long, date date")
+    training, live, reused = store.get_or_build("k", lambda: (empty, empty), ["client_id", "date"], ["client_id"])
+    assert (training.count(), live.columns, reused) == (0, ["client_id"], False)
+
+
+def test_changed_contents_change_the_key(spark):
+    from churnlens.sources.store import store_key
+
+    one, other = (spark.createDataFrame([(v,)], "k long") for v in (1, 2))
+    assert store_key({}, {"t": one}) != store_key({}, {"t": other})
