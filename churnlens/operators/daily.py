@@ -1,21 +1,23 @@
 """Per client and order day partial aggregates, and period features built from them.
 
-Order lines are reduced to one row per client and order day holding mergeable
-partial aggregates: line count, exact decimal sales with the sum of any
-non-finite values, invoice-lag sum and count, and the sets of channels,
-branches, products and invoice days with a flag for a null among them.
-
-This is the only step that touches line-level data in the feature build: it is
-a partial aggregate, so each map task sends at most one row per client and day
-it saw, and a client that owns a third of all lines reaches the shuffle as a few
-rows per order day.  Everything after it (order gaps, period features, joins)
-runs on day or period grain.  Rows for the same client and day from several
-batches merge by adding and uniting, which is what the streaming job relies on.
+Order lines are reduced to one narrow row per client and order day: line count,
+exact decimal sales with the sum of any non-finite values, invoice-lag sum and
+count.  This is a partial aggregate, so each map task sends at most one row per
+client and day it saw, and a client that owns a third of all lines reaches the
+shuffle as a few rows per order day.
+
+Distinct counts of a period become sums over its days as well: repeats of a value
+are removed by client, period and value, and each value counts on the last day that
+has it.  A value seen on a client's first order day alone thus counts on that day,
+which the features leave out.  No row ever holds a set of values.
+
+The streaming job also keeps sets of values per day, as later deliveries may repeat
+them; its rows for the same client and day merge by adding and uniting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.arithmetic import amount, is_finite
@@ -28,32 +30,73 @@ _SETS = {
     "product_id": "products",
     "date_invoice": "invoices",
 }
+_COUNTS = {"channels": "n_channels", "branches": "n_branches", "products": "n_products", "invoices": "n_order"}
+SALES_TYPE = "decimal(38,6)"
+#: A sketch of 2^14 places has a standard error under 1 %.
+SKETCH_BITS = 14
 
 
-def day_deltas(joined_lines: DataFrame) -> DataFrame:
-    """Partial aggregates of typed, joined lines per client and order day."""
-    aggs = [
+def _totals() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(amount("sales_net")).cast("decimal(38,2)").alias("sales_dec"),
+        F.sum(amount("sales_net")).cast(SALES_TYPE).alias("sales_dec"),
         F.sum(F.when(~is_finite("sales_net"), F.col("sales_net"))).alias("sales_nonfinite"),
         F.sum(F.datediff("date_invoice", "date_order")).cast("long").alias("lag_sum"),
         F.count("date_invoice").alias("lag_n"),
     ]
+
+
+def day_totals(lines: DataFrame) -> DataFrame:
+    """Additive partial aggregates of typed lines per client and order day."""
+    return lines.groupBy("client_id", "date_order").agg(*_totals())
+
+
+def day_deltas(joined_lines: DataFrame) -> DataFrame:
+    """``day_totals`` with the day's sets of values, as the streaming state keeps them."""
+    aggs = _totals()
     for src, name in _SETS.items():
         aggs += [F.collect_set(src).alias(name), F.max(F.col(src).isNull().cast("int")).alias(f"{name}_null")]
     return joined_lines.groupBy("client_id", "date_order").agg(*aggs)
 
 
+def line_values(lines: DataFrame) -> DataFrame:
+    """``client_id``, ``date_order``, ``kind`` and ``value`` of every counted column of every line."""
+    values = [F.struct(F.lit(name).alias("kind"), F.col(src).cast("string").alias("value")) for src, name in _SETS.items()]
+    return lines.select("client_id", "date_order", F.inline(F.array(*values)))
+
+
+def state_values(days: DataFrame) -> DataFrame:
+    """``line_values`` from the sets of streamed day rows."""
+
+    def values(name: str) -> Column:
+        null = F.when(F.col(f"{name}_null") == 1, F.array(F.lit(None).cast("string"))).otherwise(F.array().cast("array<string>"))
+        both = F.concat(F.col(name).cast("array<string>"), null)
+        return F.transform(both, lambda v: F.struct(F.lit(name).alias("kind"), v.alias("value")))
+
+    return days.select("client_id", "date_order", F.inline(F.concat(*[values(name) for name in _SETS.values()])))
+
+
+def with_value_counts(days: DataFrame, values: DataFrame, period: str) -> DataFrame:
+    """Day rows with the number of distinct values whose last day in their period it is; null is a value."""
+    last = values.groupBy("client_id", period_end("date_order", period).alias("date"), "kind", "value").agg(
+        F.max("date_order").alias("date_order")
+    )
+    counts = last.groupBy("client_id", "date_order").agg(
+        *[F.count_if(F.col("kind") == kind).alias(name) for kind, name in _COUNTS.items()]
+    )
+    return days.join(counts, ["client_id", "date_order"], "left")
+
+
 ADDITIVE = ["n_lines", "sales_dec", "sales_nonfinite", "lag_sum", "lag_n"]
 
 
-def with_multiplicity(days: DataFrame, k: str | F.Column) -> DataFrame:
+def with_multiplicity(days: DataFrame, k: str | Column) -> DataFrame:
     """Scale additive parts by ``k``: the day's lines joined to ``k`` relationship rows."""
     kc = F.col(k) if isinstance(k, str) else k
     return days.withColumns(
         {
             "n_lines": F.col("n_lines") * kc,
-            "sales_dec": (F.col("sales_dec") * kc.cast("decimal(20,0)")).cast("decimal(38,2)"),
+            "sales_dec": (F.col("sales_dec") * kc.cast("decimal(20,0)")).cast(SALES_TYPE),
             "sales_nonfinite": F.col("sales_nonfinite") * kc.cast("double"),
             "lag_sum": F.col("lag_sum") * kc,
             "lag_n": F.col("lag_n") * kc,
@@ -68,22 +111,31 @@ def day_profile(days: DataFrame) -> DataFrame:
     )
 
 
-def merge_days(deltas: DataFrame) -> DataFrame:
-    """Merge partial rows of the same client and day from several batches."""
-    aggs = [
+def _merged_totals() -> list[Column]:
+    return [
         F.sum("n_lines").alias("n_lines"),
-        F.sum("sales_dec").cast("decimal(38,2)").alias("sales_dec"),
+        F.sum("sales_dec").cast(SALES_TYPE).alias("sales_dec"),
         F.sum("sales_nonfinite").alias("sales_nonfinite"),
         F.sum("lag_sum").alias("lag_sum"),
         F.sum("lag_n").alias("lag_n"),
     ]
+
+
+def merge_totals(deltas: DataFrame) -> DataFrame:
+    """Additive parts of the same client and day from several batches, in one row."""
+    return deltas.groupBy("client_id", "date_order").agg(*_merged_totals())
+
+
+def merge_days(deltas: DataFrame) -> DataFrame:
+    """``merge_totals`` with the day's sets of values united."""
+    aggs = _merged_totals()
     for name in _SETS.values():
         aggs += [F.array_distinct(F.flatten(F.collect_list(name))).alias(name), F.max(f"{name}_null").alias(f"{name}_null")]
     return deltas.groupBy("client_id", "date_order").agg(*aggs)
 
 
 def periods_from_days(days: DataFrame, period: str = "3mo", keep_span: bool = False) -> DataFrame:
-    """Period features from merged day state; each client's first order day is left out.
+    """Period features from day rows ``with_value_counts``; each client's first order day is left out.
 
     With ``keep_span`` the rows also carry the client's first and last order day
     (over all days, the first included), taken from the same per-client window,
@@ -105,17 +157,14 @@ def periods_from_days(days: DataFrame, period: str = "3mo", keep_span: bool = Fa
     sales = F.when(non_finite.isNotNull(), non_finite + F.coalesce(decimal_total, F.lit(0.0))).otherwise(decimal_total)
     lag_n = F.sum("lag_n")
 
-    def count_of(name: str):
-        return (F.size(F.array_distinct(F.flatten(F.collect_list(name)))) + F.max(f"{name}_null")).cast("long")
-
     span = [F.min("date_order_first").alias("date_order_first"), F.max("date_order_last").alias("date_order_last")]
     out = gapped.groupBy("client_id", "date").agg(
         sales.alias("sales_net"),
         (F.sum(F.col("order_time") * F.col("n_lines")) / F.sum("n_lines")).cast("long").alias("order_time"),
-        count_of("channels").alias("n_channels"),
-        count_of("branches").alias("n_branches"),
-        count_of("products").alias("n_products"),
-        count_of("invoices").alias("n_order"),
+        F.sum("n_channels").alias("n_channels"),
+        F.sum("n_branches").alias("n_branches"),
+        F.sum("n_products").alias("n_products"),
+        F.sum("n_order").alias("n_order"),
         F.when(lag_n > 0, F.sum("lag_sum") / lag_n).cast("long").alias("payment_time"),
         *(span if keep_span else []),
     )
@@ -141,19 +190,18 @@ def _without_first_day(days: DataFrame, period: str) -> DataFrame:
     )
 
 
-def approx_distinct_from_days(days: DataFrame, period: str = "3mo", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct products and branches per client and period from day sets.
+def approx_distinct_counts(lines: DataFrame, gaps: DataFrame, period: str = "3mo") -> DataFrame:
+    """Estimated distinct products and branches per client and period.
 
-    Each day's set is exploded and merged into a HyperLogLog++ sketch per client
-    and period (partial, fixed memory); a null among the values adds one.
+    One aggregate over the lines keeps a HyperLogLog sketch of fixed size for both
+    columns per client and day; the days with an order gap in ``gaps`` are then
+    united per period.  A null among the values adds one.
     """
-    gapped = _without_first_day(days, period)
-
-    def estimate(set_col: str, name: str) -> DataFrame:
-        return (
-            gapped.select("client_id", "date", F.explode_outer(set_col).alias("_v"), F.col(f"{set_col}_null").alias("_n"))
-            .groupBy("client_id", "date")
-            .agg((F.approx_count_distinct("_v", rsd) + F.max("_n")).cast("long").alias(name))
-        )
-
-    return estimate("products", "n_products").join(estimate("branches", "n_branches"), ["client_id", "date"])
+    counted = {"product_id": "n_products", "branch_id": "n_branches"}
+    sketches, estimates = [], []
+    for src, name in counted.items():
+        sketches += [F.hll_sketch_agg(src, SKETCH_BITS).alias(name), F.max(F.col(src).isNull().cast("int")).alias(f"{name}_null")]
+        estimates.append((F.hll_sketch_estimate(F.hll_union_agg(name)) + F.max(f"{name}_null")).cast("long").alias(name))
+    per_day = lines.groupBy("client_id", "date_order").agg(*sketches)
+    kept = per_day.join(gaps.select("client_id", "date_order"), ["client_id", "date_order"])
+    return kept.groupBy("client_id", period_end("date_order", period).alias("date")).agg(*estimates)

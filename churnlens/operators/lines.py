@@ -123,20 +123,13 @@ def order_gaps(days: DataFrame) -> DataFrame:
     )
 
 
-def join_order_gaps(joined: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Each joined line with its order gap; lines on a client's first order day drop out.
+def join_order_gaps(lines: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Each typed line with its order gap; lines on a client's first order day drop out.
 
     The join is keyed by client and day, so a hot client's lines spread over as
     many partitions as it has order days.
     """
-    return joined.join(gaps, ["client_id", "date_order"], "inner").select(
-        *LINE_COLUMNS, "quali_relation", "order_time"
-    )
-
-
-def lines_with_gaps(joined: DataFrame) -> DataFrame:
-    """``join_order_gaps`` over ``order_gaps`` of the joined lines' distinct days."""
-    return join_order_gaps(joined, order_gaps(distinct_order_days(joined)))
+    return lines.join(gaps, ["client_id", "date_order"], "inner").select(*LINE_COLUMNS, "order_time")
 
 
 def client_profile(joined: DataFrame) -> DataFrame:

@@ -74,12 +74,12 @@ def load_joined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined lines per order channel as stored."""
     build = feature_build(spark, data_dir)
-    return lines.channel_category_weighted(build.typed_lines, build.client_relations.select("client_id", "_k"))
+    return lines.channel_category_weighted(build.typed_lines, build.relation_rows)
 
 
 def distinct_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client order days, taken from the per-day aggregates (one row per client and day)."""
-    return feature_build(spark, data_dir).days.select("client_id", "date_order")
+    return feature_build(spark, data_dir).order_days.select("client_id", "date_order")
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def unmatched_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.period_line_counts(feature_build(spark, data_dir).days)
+    return daily.period_line_counts(feature_build(spark, data_dir).order_days)
 
 
 def period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,8 @@ def weekly_period_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_period_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products and branches per client and quarter."""
-    return daily.approx_distinct_from_days(feature_build(spark, data_dir).days)
+    build = feature_build(spark, data_dir)
+    return daily.approx_distinct_counts(build.typed_lines, lines.order_gaps(build.order_days.select("client_id", "date_order")))
 
 
 # Changes, labels, ranking.

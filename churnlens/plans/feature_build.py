@@ -8,8 +8,9 @@ Steps, in the order that fixes the result:
 4. period features; 5. relative changes; 6. churn label;
 7. top clients per period; 8. profile join, client age, last-order filter, split.
 
-Physical shape: order lines are read once and reduced to per client and day
-partial aggregates before the first shuffle (``operators.daily``).  The inner
+Physical shape: order lines are reduced to per client and day partial aggregates
+and to distinct values per client and period before the first shuffle
+(``operators.daily``).  The inner
 join with the relationship rows happens at day grain: a client with k rows
 has its additive day totals scaled by k, which is exactly what joining each
 line k times would give.  Order gaps, periods, changes and labels then run on
@@ -73,22 +74,44 @@ class FeatureBuild:
 
     @cached_property
     def gap_lines(self) -> DataFrame:
-        """Line grain: joined lines with their order gap, first order days removed."""
-        return lines.lines_with_gaps(self.joined)
+        """Line grain: joined lines with their order gap, first order days removed.
+
+        The gaps come from the per-day rows, and lines meet them by client and day
+        before the relationship join, so that no step gathers a client's lines.
+        """
+        gaps = lines.order_gaps(self.order_days.select("client_id", "date_order"))
+        gapped = lines.join_order_gaps(self.typed_lines, gaps)
+        return lines.join_relationships(gapped, self.coded_relationships).select(
+            *lines.LINE_COLUMNS, "quali_relation", "order_time"
+        )
 
     @cached_property
-    def client_relations(self) -> DataFrame:
-        """Per client: number of relationship rows and smallest relationship code."""
-        return self.coded_relationships.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
-            F.count(F.lit(1)).alias("_k"), F.min("quali_relation").alias("quali_relation")
-        )
+    def relation_rows(self) -> DataFrame:
+        """Per client the number ``_k`` of its relationship rows."""
+        known = self.relationships.where(F.col("client_id").isNotNull())
+        return known.groupBy("client_id").agg(F.count(F.lit(1)).alias("_k"))
+
+    @cached_property
+    def client_codes(self) -> DataFrame:
+        """Per client its smallest relationship code."""
+        known = self.coded_relationships.where(F.col("client_id").isNotNull())
+        return known.groupBy("client_id").agg(F.min("quali_relation").alias("quali_relation"))
+
+    def _of_joined_lines(self, per_day: DataFrame) -> DataFrame:
+        joined = per_day.join(self.relation_rows, "client_id", "inner")
+        return daily.with_multiplicity(joined, "_k").drop("_k")
+
+    @cached_property
+    def order_days(self) -> DataFrame:
+        """Per client and order day totals of the joined lines, without distinct counts."""
+        return self.days if self.materialize_days else self._of_joined_lines(daily.day_totals(self.typed_lines))
 
     @cached_property
     def days(self) -> DataFrame:
         """Per client and order day aggregates of the joined lines."""
-        per_day = daily.day_deltas(self.typed_lines)
-        joined = per_day.join(self.client_relations.select("client_id", "_k"), "client_id", "inner")
-        days = daily.with_multiplicity(joined, "_k").drop("_k")
+        values = daily.line_values(self.typed_lines)
+        per_day = daily.with_value_counts(daily.day_totals(self.typed_lines), values, self.settings.period)
+        days = self._of_joined_lines(per_day)
         if self.materialize_days:
             checkpoint_dir(self.order_lines.sparkSession)
             days = days.checkpoint(eager=True)
@@ -96,9 +119,9 @@ class FeatureBuild:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return daily.day_profile(self.days).join(
-            self.client_relations.select("client_id", "quali_relation"), "client_id"
-        ).select("client_id", "quali_relation", "date_order_first", "date_order_last")
+        return daily.day_profile(self.order_days).join(self.client_codes, "client_id").select(
+            "client_id", "quali_relation", "date_order_first", "date_order_last"
+        )
 
     # The main chain carries each client's first and last order day along with
     # its period rows (``_SPAN``), so the profile join needs no second read of
@@ -136,10 +159,9 @@ class FeatureBuild:
     @cached_property
     def with_profile(self) -> DataFrame:
         """Top-client rows with relationship code and first and last order day."""
-        codes = self.client_relations.select("client_id", "quali_relation")
         top = self._top_span
         cols = [c for c in top.columns if c not in self._SPAN]
-        return top.join(codes, "client_id", "inner").select(*cols, "quali_relation", *self._SPAN)
+        return top.join(self.client_codes, "client_id", "inner").select(*cols, "quali_relation", *self._SPAN)
 
     @cached_property
     def merged(self) -> DataFrame:

@@ -30,7 +30,14 @@ from churnlens.operators import validation
 from churnlens.session import checkpoint_dir, fresh_dir
 from churnlens.sources import schemas, versions
 from churnlens.sources.readers import InputTables, conform_order_lines
-from churnlens.operators.daily import day_deltas, merge_days, periods_from_days
+from churnlens.operators.daily import (
+    day_deltas,
+    merge_days,
+    merge_totals,
+    periods_from_days,
+    state_values,
+    with_value_counts,
+)
 
 TYPED_COLUMNS = [
     "client_id",
@@ -172,7 +179,8 @@ def incremental_period_features(
             return
         all_days = read_batch_buckets(spark, days_root, buckets, batch_id)
         touched = this_batch.select("client_id").distinct()
-        days = merge_days(all_days.join(touched, "client_id", "left_semi"))
+        own_days = all_days.join(touched, "client_id", "left_semi")
+        days = with_value_counts(merge_totals(own_days), state_values(own_days), period)
         _write_batch(periods_from_days(days, period), features_root, batch_id)
         if (batch_id + 1) % compact_every == 0:
             snapshot = merge_days(read_batch_buckets(spark, days_root, list(range(STATE_BUCKETS)), batch_id))

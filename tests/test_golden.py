@@ -34,6 +34,8 @@ LINES = """\
 """
 RELATIONS = [(1, "good"), (2, "bad"), (3, "good"), (4, "fair"), (6, "bad")]
 
+RELATION_SCHEMA = "client_id long, quali_relation string"
+
 D = dt.date
 PANEL = [
     (1, D(2021, 4, 1), 100.0, 31, 2, 2, 2, 2, 0),
@@ -70,7 +72,7 @@ def build(spark):
         "client_id long, date_order string, date_invoice string, product_id long, branch_id long, "
         "order_channel string, sales_net double, ingested_at timestamp",
     )
-    rel = spark.createDataFrame(RELATIONS, "client_id long, quali_relation string")
+    rel = spark.createDataFrame(RELATIONS, RELATION_SCHEMA)
     return lines, rel
 
 
@@ -99,6 +101,24 @@ def test_panel(build):
     assert got == PANEL
 
 
+def test_parts_of_a_cent_and_values_of_the_first_day(spark):
+    # Made-up lines: product 1 and the null branch stand on the first order day and later, product 2 only on the first.
+    rows = [
+        (1, "2021-01-05", None, 1, None, "web", 5.0), (1, "2021-01-05", None, 2, 7, "web", 5.0),
+        (1, "2021-01-06", None, 1, None, "web", 0.004), (1, "2021-01-07", None, 3, None, None, 0.004),
+        (1, "2021-01-08", None, 3, 8, "web", math.nan), (1, "2021-04-08", None, 3, 8, "web", 0.004),
+        (1, "2021-04-09", None, 3, 8, "web", 0.004),
+    ]
+    lines = spark.createDataFrame(
+        rows, "client_id long, date_order string, date_invoice string, product_id long, branch_id long, order_channel string, sales_net double"
+    )
+    # Two relationship rows count every line twice, but no value.
+    build = FeatureBuild(lines, spark.createDataFrame([(1, "good"), (1, "bad")], RELATION_SCHEMA))
+    first, second = build.panel.orderBy("date").collect()
+    assert (first["n_products"], first["n_branches"], first["n_channels"], first["n_order"]) == (2, 2, 2, 1)
+    assert math.isnan(first["sales_net"]) and second["sales_net"] == 0.016
+
+
 def test_changes_labels_and_split(build):
     lines, rel = build
     fb = FeatureBuild(lines, rel)
