@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -33,12 +35,11 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 END = 1
 SEPARATOR = "<|endoftext|>"
 CACHED_WORDS = 400_000
-#: A word of Latin letters with ASCII signs behind it.  The tokenizer always parts the two,
-#: and lower-casing such letters needs no look at their neighbours.
-_LATIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+)([!-/:-@\[-`{-~]*)")
+#: Letters that lower-casing maps one by one, without a look at their neighbours.
+_LATIN = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+")
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of words as little-endian bytes, each word tokenised once.
 
     The tokenizer never joins characters over white space, so a text's ids are
@@ -46,59 +47,72 @@ class WordIds(dict):
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        # The vocabulary alone, for words that are already in its own spelling.
+        self.vocabulary = Tokenizer(self.tokenizer.model)
+        self.vocabulary.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         # Byte-level vocabularies write a byte as a character: itself if visible, else one from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        self.characters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
+        self.characters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown) if b != 32}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _piece(self, letters: str) -> bytes:
-        ids = self.pieces.get(letters)
-        if ids is None:
-            text = letters.encode().decode("latin-1").translate(self.characters)
-            ids = self.pieces[letters] = np.array([t.id for t in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
-        return ids
+    def _learn_letters(self, words: list[str]) -> None:
+        """Tokenise lower-case words of letters in one run of the vocabulary."""
+        found = self.vocabulary.encode(" ".join(words).encode().decode("latin-1").translate(self.characters), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        edges = [0, *(4 * np.flatnonzero(np.diff(found.word_ids)) + 4).tolist(), len(ids)]
+        self.pieces.update(zip(words, map(ids.__getitem__, map(slice, edges, edges[1:]))))
 
-    def learn(self, missing: list[str]) -> None:
+    def _learn_others(self, words: list[str]) -> None:
+        """Tokenise any words in runs, with a special token between them to find the ends."""
+        plain = [w for w in words if "<|" not in w and "|>" not in w] if self.separator is not None else []
+        for low in range(0, len(plain), 256):
+            part = plain[low : low + 256]
+            ids = self._encode(SEPARATOR.join(part))
+            ends = np.flatnonzero(ids == self.separator)
+            for word, own in zip(part, np.split(ids, ends)):
+                self.words[word] = own.tobytes() if word is part[0] else own[1:].tobytes()
+        for word in words:
+            if word not in self.words:
+                self.words[word] = self._encode(word).tobytes()
+
+    def learn(self, missing: Iterable[str]) -> None:
         """Tokenise new words.
 
-        Letters go straight to the vocabulary, so that a word is worked on once for
-        all signs behind it.  Other words are tokenised in runs, with a special
-        token between them to find the ends.
+        The tokenizer always parts letters from the ASCII signs behind them.  So Latin
+        letters are worked on once for all signs that follow them and for both cases.
         """
         if len(self.pieces) > CACHED_WORDS:
             self.pieces.clear()
-        other = []
+        parted, letters, signs, others = [], [], [], []
         for word in missing:
-            parts = _LATIN_WORD.fullmatch(word)
-            if parts and (not parts[2] or parts[2] in self):
-                self[word] = self._piece(parts[1].lower()) + (self[parts[2]] if parts[2] else b"")
+            front = word.rstrip(string.punctuation)
+            if front.isalpha() and (front.isascii() or _LATIN.fullmatch(front)):
+                parted.append(word)
+                letters.append(front.lower())
+                signs.append(word[len(front) :])
             else:
-                other.append(word)
-        missing = other
-        plain = [w for w in missing if "<|" not in w and "|>" not in w] if self.separator is not None else []
-        for low in range(0, len(plain), 256):
-            part = plain[low : low + 256]
-            ids = self._encode(SEPARATOR.join(part))
-            ends = np.flatnonzero(ids == self.separator)
-            for word, own in zip(part, np.split(ids, ends)):
-                self[word] = own.tobytes() if word is part[0] else own[1:].tobytes()
-        for word in missing:
-            if word not in self:
-                self[word] = self._encode(word).tobytes()
+                others.append(word)
+        self._learn_others(list(set(signs).union(others).difference(self.words)))
+        new = list(set(letters).difference(self.pieces))
+        if new:
+            self._learn_letters(new)
+        ends = map(self.words.__getitem__, signs)
+        self.words.update(zip(parted, map(bytes.__add__, map(self.pieces.__getitem__, letters), ends)))
 
     def of(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        self.learn(list({word for words in split for word in words if word not in self}))
-        get = self.__getitem__
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        self.learn(set().union(*split).difference(self.words))
+        get = self.words.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
 
@@ -116,8 +130,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, length: int, id_col: str
     def run(batches):
         encoder = _word_ids(tokenizer_path)
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
+            for low in range(0, batch.num_rows, 512):
+                part = batch.slice(low, 512)
                 owner, columns = [], [[], [], [], [], []]
                 for row, ids in enumerate(encoder.of([text or "" for text in part.column(1).to_pylist()])):
                     ids += end

@@ -14,7 +14,7 @@ from churnlens.llm.html_text import extract_text, render
 from churnlens.llm.language import codewords, fit_language_model, identify_language
 from churnlens.llm.licences import scan_licences
 from churnlens.llm.nearest import nearest_neighbours
-from churnlens.llm.packing import pack_documents, plan_packing
+from churnlens.llm.packing import WordIds, pack_documents, plan_packing
 from churnlens.llm.quality import fit_quality_model, score_quality
 from churnlens.llm.repeats import remove_repeats, repeated_passages
 from churnlens.llm.shards import shard_rows
@@ -146,6 +146,17 @@ def test_packing_uses_every_token_once(docs, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_word_ids_are_those_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up texts of signs, letters whose lower case depends on neighbours, and special tokens.
+    signs = "aZéÉßσΣİ'’.,<|> \n\t5€中́sStT-_ªǅlmvred"
+    texts = ["", "x" * 5000, "it's 5.50€...", "ΣΑΣ. İz", "a<|endoftext|>b", "ab', 'LL'"]
+    texts += ["".join(RANDOM.choices(signs, k=RANDOM.randint(1, 60))) for _ in range(3000)]
+    words = WordIds(path)
+    expected = [np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert words.of(texts) == expected
+
+
 def test_packing_plan_wastes_little():
     histogram = {size: 40 for size in range(1, 257)}
     plan = plan_packing(histogram, 256)
