@@ -18,7 +18,7 @@ from churnlens.llm.packing import WordIds, pack_documents, plan_packing
 from churnlens.llm.quality import fit_quality_model, score_quality
 from churnlens.llm.repeats import remove_repeats, repeated_passages
 from churnlens.llm.shards import shard_rows
-from churnlens.llm.similar import similar_documents
+from churnlens.llm.similar import _apart, similar_documents
 
 # All texts below are made up for the tests.
 RANDOM = random.Random(3)
@@ -83,6 +83,14 @@ def test_near_copies_match_brute_force(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_pairs_between_groups_count_all_their_shared_ngrams(spark):
+    # Sets 1 and 2 share 11 n-grams, of which 10 are needed; the larger group is that of 1 in six of them, that of 2 in five.
+    rows = [(gram, key, 100) for gram in range(11) for key in (1, 2, 3 if gram < 6 else 4)]
+    near = spark.createDataFrame(rows, "gram long, key long, n long")
+    roots = spark.createDataFrame([(3, 1), (4, 2)], "node long, root long")
+    assert [tuple(row) for row in _apart(near, roots, 80).collect()] == [(1, 2, 100, 100)]
+
+
 def test_nearest_are_exact_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-2, 3, (900, 6)).astype(float)
