@@ -18,7 +18,7 @@ from churnlens.llm.packing import WordIds, pack_documents, plan_packing
 from churnlens.llm.quality import fit_quality_model, score_quality
 from churnlens.llm.repeats import remove_repeats, repeated_passages
 from churnlens.llm.shards import shard_rows
-from churnlens.llm.similar import _apart, similar_documents
+from churnlens.llm.similar import _apart, keep_one_of_each, similar_documents
 
 # All texts below are made up for the tests.
 RANDOM = random.Random(3)
@@ -91,6 +91,16 @@ def test_pairs_between_groups_count_all_their_shared_ngrams(spark):
     assert [tuple(row) for row in _apart(near, roots, 80).collect()] == [(1, 2, 100, 100)]
 
 
+def test_one_of_each_text_outlives_both_cleaning_steps(spark):
+    alone, other, third = prose(80), prose(80), prose(80)
+    rows = [(1, alone), (1, alone), (2, other), (3, other + " end"), (3, third), (None, other), (None, PASSAGE), (None, PASSAGE), (4, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = {(1, alone), (2, other), (3, third), (None, PASSAGE), (4, None)}
+    for table in (kept, remove_repeats(kept)):
+        found = [tuple(row) for row in table.collect()]
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_nearest_are_exact_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-2, 3, (900, 6)).astype(float)
