@@ -21,6 +21,7 @@ from churnlens.llm.quality import fit_quality_model, score_quality
 from churnlens.llm.repeats import repeated_passages
 from churnlens.llm.shards import shard_rows
 from churnlens.llm.similar import similar_documents
+from churnlens.llm.storage import row_mark, same_rows
 
 #: Training rows per label for the two classifiers.
 LANGUAGE_SAMPLE = 1000
@@ -45,9 +46,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     text = F.coalesce("text", F.lit(""))
     digests = docs.select(
-        "doc_id", F.crc32("text").alias("crc"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole")
+        "doc_id", row_mark("doc_id", "text").alias("crc"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole")
     )
-    return digests.join(found, ["doc_id", "crc"], "left").select(
+    return same_rows(digests, found, ["doc_id", "crc"], "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import matching, stored
+from churnlens.llm.storage import matching, row_mark, same_rows, stored
 from churnlens.llm.text import mixed, slices, utf8
 
 LENGTH = 200
@@ -211,14 +211,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents with bytes covered by a ``LENGTH``-byte string that also starts elsewhere in the corpus.
 
-    Columns: ``id``, ``crc`` (CRC-32 of the text), ``spans`` (merged byte ranges,
+    Columns: ``id``, ``crc`` (``row_mark`` of the text), ``spans`` (merged byte ranges,
     ``begin`` to before ``end``), ``kept``, the text's other bytes, and ``kept_text``,
     the same as text without the rest of characters that an edge splits.  Strings may
     overlap, may repeat inside one document and never go over its end.  Shorter,
     empty and null texts have no such string.  Rows equal in id and text give one
-    row, and count as two texts.
+    row, and count as two texts; so do rows without an id.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.crc32(text_col).alias("crc"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), row_mark(id_col, text_col).alias("crc"), F.col(text_col).alias("text"))
     texts = texts.where(F.octet_length("text") >= LENGTH)
     kind = docs.schema[id_col].dataType.simpleString()
     runs = texts.mapInArrow(_find_runs, f"id {kind}, crc long, first long, size int, anchor long, run long, echo boolean")
@@ -241,17 +241,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     per_text = judged.groupBy("id", "crc").agg(F.collect_list(F.struct("first", "size", "repeated", "shown")).alias("runs"))
     per_text = stored(per_text, "per_text")
     touched = matching(texts, per_text.select("id", "crc"), ["id", "crc"], "left_semi").dropDuplicates(["id", "crc"])
-    touched = stored(touched.join(per_text, ["id", "crc"]), "touched")
+    touched = stored(same_rows(touched, per_text, ["id", "crc"]), "touched")
     edges = touched.where(F.exists("runs", lambda run: run["shown"]))
     cores = stored(edges.mapInArrow(_find_cores, f"id {kind}, crc long, core long, rank long"), "cores")
     known = cores.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
     known = cores.join(known, "rank").groupBy("id", "crc").agg(F.collect_list("core").alias("cores"))
-    windows = edges.join(known, ["id", "crc"]).mapInArrow(_find_windows, f"id {kind}, crc long, window long, rank long, open boolean")
+    windows = same_rows(edges, known, ["id", "crc"]).mapInArrow(_find_windows, f"id {kind}, crc long, window long, rank long, open boolean")
     windows = stored(windows, "windows")
     known = windows.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
     more = windows.where("open").join(known, "rank").groupBy("id", "crc").agg(F.collect_list("window").alias("windows"))
     schema = f"id {kind}, crc long, spans array<struct<begin:long,end:long>>, kept binary, kept_text string"
-    cut = touched.join(more, ["id", "crc"], "left").select("id", "crc", "text", "runs", "windows").mapInArrow(_cut, schema)
+    cut = same_rows(touched, more, ["id", "crc"], "left").select("id", "crc", "text", "runs", "windows").mapInArrow(_cut, schema)
     return cut.where(F.size("spans") > 0)
 
 
@@ -259,8 +259,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``docs`` with every repeated passage taken out of its texts; all rows and columns stay."""
     found = repeated_passages(docs, id_col, text_col)
     found = stored(found.select(F.col("id").alias(id_col), F.col("crc").alias("_crc"), F.col("kept_text").alias("_kept")), "cut")
-    keyed = docs.withColumn("_crc", F.crc32(text_col))
+    keyed = docs.withColumn("_crc", row_mark(id_col, text_col))
     # Only the texts that change leave their place.
     whole = matching(keyed, found.select(id_col, "_crc"), [id_col, "_crc"], "left_anti").select(docs.columns)
-    cut = keyed.drop(text_col).join(found, [id_col, "_crc"]).withColumnRenamed("_kept", text_col)
+    cut = same_rows(keyed.drop(text_col), found, [id_col, "_crc"]).withColumnRenamed("_kept", text_col)
     return whole.unionByName(cut.select(docs.columns))

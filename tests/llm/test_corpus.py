@@ -101,6 +101,17 @@ def test_one_of_each_text_outlives_both_cleaning_steps(spark):
         assert len(found) == len(expected) and set(found) == expected
 
 
+def test_rows_without_an_id_count_like_others(spark):
+    # Rows 1 and 2 are near copies; the one without an id has the same words as row 1.  The others share passages.
+    near, long = [PASSAGE + " " + " ".join(BASE), PASSAGE + " " + NEAR[0]], [prose(60), prose(60)]
+    rows = [(None, near[0]), (1, near[0] + " "), (2, near[1])]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [row["component_id"] for row in found] == [1, 1, 1]
+    rows = [(None, "a" + long[0]), (None, "b" + long[1]), (1, "c" + long[0]), (2, "d" + long[1])]
+    cut = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row["text"] for row in cut) == ["a", "b", "c", "d"]
+
+
 def test_nearest_are_exact_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-2, 3, (900, 6)).astype(float)
