@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
-HIDDEN = frozenset("head script style template noscript iframe svg math object audio video canvas datalist title".split())
+HIDDEN = frozenset("head script style template noscript iframe object audio video canvas datalist title".split())
+#: All that may stand in a head; text and other tags end it.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
+#: Elements of drawings and formulas that describe them and are not shown.
+UNSHOWN = frozenset("desc metadata annotation annotation-xml mphantom".split())
+#: Elements of formulas whose parts stand in different places, such as above each other.
+PARTED = frozenset("mfrac mroot msub msup msubsup munder mover munderover mmultiscripts mtable mtr mlabeledtr".split())
 BLOCKS = frozenset(
     "address article aside body blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer"
     " form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre section summary"
@@ -38,7 +44,6 @@ ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "option": ({"option"}, {"select", "datalist"}),
     "optgroup": ({"option", "optgroup"}, {"select"}),
-    "body": ({"head"}, {"html"}),
 }
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S
@@ -46,7 +51,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_LOOK = re.compile(r"hidden|style|start|value|alt|type", re.I)
+_LOOK = re.compile(r"hidden|style|start|value|alt|type|display|visibility", re.I)
 
 
 class Node:
@@ -65,10 +70,10 @@ def parse(html: str) -> Node:
     while at < size:
         token = _TOKEN.search(html, at)
         if not token:
-            open_[-1].children.append(html[at:])
+            _text(open_, html[at:])
             break
         if token.start() > at:
-            open_[-1].children.append(html[at : token.start()])
+            _text(open_, html[at : token.start()])
         at, name = token.end(), token[2]
         if not name:
             continue
@@ -82,18 +87,20 @@ def parse(html: str) -> Node:
             continue
         if name == "html":
             continue
+        if open_[-1].name == "head" and name not in IN_HEAD:
+            open_.pop()
         if name in BLOCKS and name not in ("td", "th", "tr", "li") or name == "li":
             _end(open_, {"p"}, {"td", "th", "li", "div", "table", "body", "blockquote", "section", "article"})
         if name in ENDS:
             _end(open_, *ENDS[name])
-        elif name in BLOCKS and open_[-1].name == "head":
-            open_.pop()
         look = {}
-        if token[3] and _LOOK.search(token[3]):
+        if token[3] and (name == "tspan" or _LOOK.search(token[3])):
             look = {a[1].lower(): unescape(a[2] or a[3] or a[4] or "") for a in _ATTRIBUTE.finditer(token[3])}
+        if (name in UNSHOWN or look.get("display") == "none" or look.get("visibility") in ("hidden", "collapse")) and _drawn(open_):
+            look["hidden"] = ""
         node = Node(name, look)
         open_[-1].children.append(node)
-        if name in VOID or token[3].endswith("/") and name not in BLOCKS and name not in RAW:
+        if name in VOID or token[3].endswith("/") and name not in BLOCKS and (name not in RAW or _drawn(open_)):
             continue
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
@@ -104,6 +111,17 @@ def parse(html: str) -> Node:
     return root
 
 
+def _text(open_: list[Node], text: str) -> None:
+    if open_[-1].name == "head" and _SPACE.sub("", text):
+        open_.pop()
+    open_[-1].children.append(text)
+
+
+def _drawn(open_: list[Node]) -> bool:
+    """Whether the place is inside a drawing or formula."""
+    return any(node.name in ("svg", "math") for node in open_)
+
+
 def _end(open_: list[Node], names: set[str], scope: set[str]) -> None:
     for place in range(len(open_) - 1, 0, -1):
         if open_[place].name in names:
@@ -217,7 +235,12 @@ def _lines(node: Node, keep: bool = False) -> list[str]:
                 page.end()
                 page.gap = max(page.gap, space)
                 work.append((space, False))
-            work += [(inner, kept) for inner in reversed(child.children)]
+            inner = child.children
+            if child.name in PARTED:
+                inner = [piece for part in inner for piece in (part, " ")]
+            elif child.name == "text" or child.name == "tspan" and not child.look.keys().isdisjoint(("x", "y", "dy")):
+                inner = [" ", *inner, " "]
+            work += [(piece, kept) for piece in reversed(inner)]
     page.end()
     lines = [line.rstrip() for line in page.lines]
     while lines and not lines[-1]:

@@ -262,3 +262,18 @@ def test_html_layout(spark):
     odd = [(1, None, "old"), (2, "", "old"), (3, "<div>" * 3000 + "deep", "old"), (4, "<a <b> </x> &bogus; <", "old")]
     rows = extract_text(spark.createDataFrame(odd, "page_id long, html string, text string")).collect()
     assert [row["text"] for row in rows][:3] == ["", "", "deep"]
+
+
+def test_formulas_and_labels_of_drawings_are_shown():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>"
+    assert render(f"<p>If {formula} then") == "If x=1 2 then"
+    drawing = """<svg><title>no</title><desc>no</desc><style/><g display="none"><text>no</text></g><path d="M0"/>
+      <text>Oil</text><text><tspan x="0">crude</tspan><tspan x="0" dy="9">price</tspan></text></svg>"""
+    assert render(f"<div>{drawing}</div>after") == "Oil crude price\nafter"
+
+
+def test_head_ends_at_the_first_text_or_tag_of_the_body():
+    head = "<html><head><title>no</title>\n<meta charset=utf-8><style>no</style>\n"
+    assert render(head + "First <b>words</b><p>Block") == "First words\n\nBlock"
+    assert render(head + "<font size=2>Open<div>Block</div>") == "Open\nBlock"
+    assert render(head + "</head><body>Text") == render(head + "<body>Text") == "Text"
