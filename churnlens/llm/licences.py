@@ -1,8 +1,8 @@
 """Licences of the files of a code or document tree.
 
-A file's own licence comes from its licensing sentences: each is compared with the
-usual notices of known licences by the cosine of sparse TF-IDF vectors, computed as
-a join on words.  A file without one takes the licence of the nearest directory
+A file's own licence comes from the licence texts and standard headers in it, and from
+its other licensing sentences: each is compared with the usual notices of known
+licences by the cosine of sparse TF-IDF vectors, computed as a join on words.  A file without one takes the licence of the nearest directory
 above it that has a licence file, found by a join on its ancestor directories.
 """
 
@@ -15,6 +15,9 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.licence_passages import CREATIVE_COMMONS_NAMES, find_passages
+from churnlens.llm.storage import stored
+
 #: Sentences with which works are put under a licence, by SPDX id.
 NOTICES = {
     "Apache-2.0": [
@@ -43,11 +46,13 @@ NOTICES = {
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal."],
 }
+for _licence, _name in CREATIVE_COMMONS_NAMES.items():
+    NOTICES[_licence] = [
+        f"Licensed under CC {_licence[3:-4]} 4.0.",
+        f"This work is licensed under a Creative Commons {_name} 4.0 International License.",
+    ]
 LICENCE_FILE = r"(?i)^(licen[cs]es?|copying|unlicense)([-._].*)?$"
 _LICENSING = r"(?i)licen[cs]e|permission is hereby|public domain|creative commons"
 _SENTENCE = r"[\r\n]+|(?<=[.;!?][^\p{L}\p{N}\s]{0,3})\s+(?=\p{Lu})"
@@ -71,9 +76,10 @@ def _notice_terms() -> tuple[list[tuple[str, int, str, float, float]], float]:
 
 
 def own_licences(files: DataFrame, path_col: str = "path", text_col: str = "text", least: float = 0.7) -> DataFrame:
-    """``path``, ``licence`` and ``score`` of each licence that a file's sentences put it under.
+    """``path``, ``licence`` and ``score`` of each licence that a file's texts, headers and sentences put it under.
 
-    A sentence counts for its most similar notice, if the cosine is ``least`` or
+    A licence text or header counts for the most similar known one, and a sentence
+    outside of them for its most similar notice, if the cosine is ``least`` or
     more; ties go to the licence first in the alphabet.  Texts that are null or
     name no licence give no row.
     """
@@ -82,10 +88,13 @@ def own_licences(files: DataFrame, path_col: str = "path", text_col: str = "text
     notices = spark.createDataFrame(terms, "licence string, notice int, word string, weight double, idf double")
     # The notices are the constants above.
     known = F.broadcast(notices.groupBy("word").agg(F.first("idf").alias("idf"), F.collect_list(F.struct("licence", "notice", "weight")).alias("uses")))
-    sentences = F.filter(F.split(text_col, _SENTENCE), lambda s: s.rlike(_LICENSING))
+    named = files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
+    sentences = F.filter(F.split("text", _SENTENCE), lambda s: s.rlike(_LICENSING))
+    sentences = F.when(F.col("text").rlike(_LICENSING), F.array_distinct(sentences)).alias("sentences")
+    read = find_passages(named, least).where((F.size("found") > 0) | F.col("text").rlike(_LICENSING))
+    read = stored(read.select("path", "found", sentences), "licensing")
     counted = (
-        files.where(F.col(path_col).isNotNull() & F.col(text_col).rlike(_LICENSING))
-        .select(F.col(path_col).alias("path"), F.explode(F.array_distinct(sentences)).alias("sentence"))
+        read.select("path", F.explode("sentences").alias("sentence"))
         .select("path", F.xxhash64("sentence").alias("sentence"), F.explode(F.split(F.lower("sentence"), _WORD)).alias("word"))
         .where(F.col("word") != "")
         .groupBy("path", "sentence", "word")
@@ -106,7 +115,8 @@ def own_licences(files: DataFrame, path_col: str = "path", text_col: str = "text
         .agg(F.min(F.struct(-F.col("score"), F.col("licence"))).alias("best"))
         .select("path", F.col("best.licence").alias("licence"), (-F.col("best.col1")).alias("score"))
     )
-    return best.where(F.col("score") >= least).groupBy("path", "licence").agg(F.max("score").alias("score"))
+    passages = read.select("path", F.inline("found"))
+    return best.where(F.col("score") >= least).unionByName(passages).groupBy("path", "licence").agg(F.max("score").alias("score"))
 
 
 def _directory(path: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from importlib.resources import files as package_files
 
 import numpy as np
 import pytest
@@ -250,6 +251,23 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_licence_texts_and_headers_without_a_title(spark):
+    texts = package_files("churnlens.llm") / "licence_texts"
+    read = lambda name: (texts / f"{name}.txt").read_text("utf-8")
+    comment = lambda text: "\n".join(f" * {line}" for line in text.split("\n"))
+    gpl = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version."""
+    expected = {name: [name] for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "GPL-3.0", "GPL-2.0", "LGPL-2.1", "LGPL-3.0", "Apache-2.0", "MPL-2.0")}
+    files = [(name, f"Copyright 2020 Somebody\n\n{read(name)}") for name in expected]
+    files += [("code/bsd.c", "/*\n" + comment(read("BSD-3-Clause")) + "\n */\nint main() {" + prose(400))]
+    files += [("code/gpl2.c", comment(gpl.format(2)) + "\n" + prose(400)), ("code/gpl3.c", prose(30) + "\n" + comment(gpl.format(3)))]
+    files += [("sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."), ("both", read("MIT") + read("ISC"))]
+    expected |= {"code/bsd.c": ["BSD-3-Clause"], "code/gpl2.c": ["GPL-2.0"], "code/gpl3.c": ["GPL-3.0"], "sa": ["CC-BY-SA-4.0"], "both": ["ISC", "MIT"]}
+    assert {row["path"]: row["licences"] for row in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()} == expected
+
+
 def test_html_layout(spark):
     page = """<html><head><title>no</title></head><body><h1>Top &amp; more</h1><p>One<b>two</b> three<p>Next<br>line
       <ul><li>a<li>b<ol><li>c</ol></ul><script>var x = "<p>no</p>"</script><div style="display:none">no</div>
