@@ -19,7 +19,7 @@ from churnlens.llm.packing import WordIds, pack_documents, plan_packing
 from churnlens.llm.quality import fit_quality_model, score_quality
 from churnlens.llm.repeats import remove_repeats, repeated_passages
 from churnlens.llm.shards import shard_rows
-from churnlens.llm.similar import _apart, keep_one_of_each, similar_documents
+from churnlens.llm.similar import _apart, _frequent, keep_one_of_each, similar_documents
 
 # All texts below are made up for the tests.
 RANDOM = random.Random(3)
@@ -113,6 +113,11 @@ def test_rows_without_an_id_count_like_others(spark):
     assert sorted(row["text"] for row in cut) == ["a", "b", "c", "d"]
 
 
+def test_list_of_frequent_ngrams_is_bounded(spark):
+    texts = spark.createDataFrame([("a b c d e f",)] * 4 + [("a b c d e",)] * 3 + [("g h i j k l m",)] * 5, "text string").coalesce(1)
+    assert [len(_frequent(texts, most)) for most in (9, 4, 3, 0)] == [5, 4, 1, 0]
+
+
 def test_nearest_are_exact_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-2, 3, (900, 6)).astype(float)
