@@ -12,16 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
 from churnlens.llm.contamination import contaminated, find_benchmark, hit_words
 from churnlens.llm.html_text import extract_text
 from churnlens.llm.language import fit_language_model, identify_language, labelled_sample
 from churnlens.llm.nearest import nearest_neighbours
 from churnlens.llm.packing import pack_documents
+from churnlens.llm.prefixes import prefix_tree
 from churnlens.llm.quality import fit_quality_model, score_quality
 from churnlens.llm.repeats import repeated_passages
 from churnlens.llm.shards import shard_rows
 from churnlens.llm.similar import similar_documents
 from churnlens.llm.storage import row_mark, same_rows
+from churnlens.llm.whitening import fit_whitening, on_grid, whiten
 
 #: Training rows per label for the two classifiers.
 LANGUAGE_SAMPLE = 1000
@@ -127,3 +130,53 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         contaminated().alias("contaminated"),
     )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of shared beginnings of conversations in groups of five, each of which continues the group's first.
+
+    How many turns a conversation takes over, up to eight, follows from a checksum of its id.
+    """
+    turns = _table(spark, data_dir, "conversations")
+    ids = turns.select("conv_id").distinct()
+    taken = F.crc32(F.col("conv_id").cast("string")) % 9
+    forks = ids.select("conv_id", (F.col("conv_id") - F.col("conv_id") % 5).alias("head_id"), taken.alias("head_turns"))
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))
+    return prefix_tree(turns, forks).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"), ends.alias("ends_sha256")
+    )
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level BPE ids, and a digest of what they decode to.
+
+    The rank file lies in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    decoded = decode_ids(encoded, vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on up to 16 principal components of unit variance.
+
+    A ``deviation`` beyond 64 bits is null.
+    """
+    vectors = on_grid(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), steps=64, offset=1_000_000)
+    fitted, error = fit_whitening(vectors)
+    shares = F.array(*[F.lit(float(v / fitted.total)) for v in fitted.variances]).cast("array<double>")
+    return whiten(vectors, fitted).select(
+        "vec_id",
+        "component",
+        F.lit(fitted.rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("component") - 1).alias("explained"),
+        F.lit(float(error)).alias("identity_error"),
+    )
