@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--relationships-format", choices=["parquet", "csv"], default="parquet")
     job.add_argument("--run-log", required=True)
     job.add_argument("--output", required=True)
+    job.add_argument("--database", help="catalog database whose tables name the newest outputs")
     job.add_argument("--period", default="3mo")
     job.add_argument("--churn-threshold", type=float, default=-0.5)
     job.add_argument("--n-clients", type=int, default=10_000)
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "job":
-        paths = JobPaths(args.order_lines, args.relationships, args.run_log, args.output.rstrip("/"))
+        paths = JobPaths(args.order_lines, args.relationships, args.run_log, args.output.rstrip("/"), args.database)
         features = FeatureSettings(period=args.period, churn_threshold=args.churn_threshold, n_clients=args.n_clients)
         model = ModelSettings(window=args.window, positive_weight=args.positive_weight)
         predictions = run_churn_job(

@@ -5,10 +5,10 @@ Let p[0..T-1] be the distinct training periods.  With window -1, fold t
 (t = k..T-1) fits on p[t-k]..p[t-1].  The live model fits on p[0]..p[T-1]
 (window -1) or on the last k periods.  Every fold is fitted afresh.
 
-Only the list of periods (one date per period) reaches the driver.  The model
-input is checkpointed once, then every fold is a filtered slice of it; folds are
-fitted concurrently from a thread pool, as Spark's ``CrossValidator`` does,
-each fit itself being a distributed MLlib job.
+Only the list of periods (one date per period) and fitted trees reach the driver.  The
+model input is checkpointed once, then every fold is a slice of it.  The boosted trees of
+all folds are fitted in one Spark job (``boosted_backtest``).  Any other ``pyspark.ml``
+estimator is fitted fold by fold from a thread pool, as Spark's ``CrossValidator`` does.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.arithmetic import safe_ratio
+from churnlens.ml import boosting
+from churnlens.ml.estimators import weighted_gbt
 from churnlens.ml.features import model_input
 from churnlens.session import checkpoint_dir
 from churnlens.settings import ModelSettings
@@ -105,6 +108,14 @@ def fold_plan_frame(spark: SparkSession, periods: list[dt.date], windows: list[i
     return spark.createDataFrame(rows, FOLD_SCHEMA)
 
 
+PREDICTION_COLUMNS = "client_id long, date date, churn int, predicted int, probability double"
+
+
+def no_predictions(spark: SparkSession) -> DataFrame:
+    """The predictions of a backtest without folds."""
+    return spark.createDataFrame([], PREDICTION_COLUMNS + ", window int")
+
+
 def _slice(prepared: DataFrame, fold: Fold) -> DataFrame:
     d = F.col("date")
     return prepared.where((d >= F.lit(fold.fit_first)) & (d <= F.lit(fold.fit_last)))
@@ -149,6 +160,55 @@ def fit_many(jobs: list[tuple], parallelism: int) -> list:
         return list(pool.map(fit, jobs))
 
 
+@dataclass(frozen=True)
+class BoostedBacktest:
+    """Trees of several fits, the folds they predict, and each window's and class weight's live model.
+
+    ``folds`` has the columns ``date`` (predicted), ``fit``, ``window`` and ``positive_weight``.
+    """
+
+    models: dict[int, boosting.Trees]
+    folds: DataFrame
+    live_models: dict[tuple[int, float], Model]
+
+    def predictions(self, rows: DataFrame) -> DataFrame:
+        """Model input rows as the fold that predicts their period sees them; other columns of ``rows`` stay."""
+        own = rows.join(F.broadcast(self.folds), "date")
+        p = boosting.probability(rows, self.models, F.col("fit"), vector_to_array("features"))
+        scored = own.withColumn("probability", p).withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+        return scored.withColumn("churn", F.col("churn").cast("int"))
+
+
+def boosted_backtest(
+    prepared: DataFrame, periods: list[dt.date], settings: ModelSettings, windows: list[int], weights: list[float] | None = None
+) -> BoostedBacktest:
+    """Fit the boosted trees of all folds and live fits of ``windows`` and churn ``weights`` in one job.
+
+    Fits on the same periods and weight are made once.
+    """
+    weights = weights or [settings.positive_weight]
+    fits: dict[tuple, int] = {}
+    folds, live = [], {}
+    for window in windows:
+        own, last = plan_folds(periods, window)
+        for weight in weights:
+            for fold in [*own, last]:
+                number = fits.setdefault((fold.fit_first, fold.fit_last, weight), len(fits))
+                if fold is last:
+                    live[window, weight] = number
+                else:
+                    folds.append((fold.predict_date, number, window, float(weight)))
+    spark = prepared.sparkSession
+    # One row per fit and period that it learns from.
+    parts = [(date, number, float(w)) for (first, end, w), number in fits.items() for date in periods if first <= date <= end]
+    parts = spark.createDataFrame(parts, "date date, fit int, positive_weight double")
+    rows = prepared.select("client_id", "date", vector_to_array("features").alias("values"), "label").join(F.broadcast(parts), "date")
+    rows = rows.withColumn("weight", F.when(F.col("label") == 1, F.col("positive_weight")).otherwise(1.0))
+    models = boosting.fit_each(rows, settings, len(fits))
+    plan = spark.createDataFrame(folds, "date date, fit int, window int, positive_weight double")
+    return BoostedBacktest(models, plan, {key: boosting.BoostedTreesModel(models[number]) for key, number in live.items()})
+
+
 def backtest_predictions(
     prepared: DataFrame, periods: list[dt.date], estimator, windows: list[int], parallelism: int | None = None
 ) -> DataFrame:
@@ -177,6 +237,12 @@ def backtest_and_live_models(
     distinct fit range is trained once.  Returns the predictions and a dict from
     window to its live model (empty without ``live``).
     """
+    if isinstance(estimator, boosting.BoostedTrees):
+        if prepared.count() <= boosting.MOST_ROWS:
+            found = boosted_backtest(prepared, periods, estimator.settings, windows)
+            models = {window: model for (window, _), model in found.live_models.items()} if live else {}
+            return found.predictions(prepared).select("client_id", "date", "churn", "predicted", "probability", "window"), models
+        estimator = weighted_gbt(estimator.settings)
     if parallelism is None:
         parallelism = ModelSettings().parallelism
     fold_jobs, live_folds = [], {}
@@ -238,6 +304,33 @@ def metrics_by_period(predictions: DataFrame) -> DataFrame:
     )
 
 
+def feature_importance(found: BoostedBacktest, prepared: DataFrame, names: list[str], seed: int = 42) -> DataFrame:
+    """Pooled metrics of a backtest, and of the same fits after each feature in turn was put in random order within each period.
+
+    ``names`` are the features in model order; ``feature`` is 'none' for the untouched backtest, and ``n_changed``
+    counts the rows whose class differs from it.  A row takes the value of the row that has the same place in another random order;
+    a period has at most as many rows as clients are kept.
+    """
+    rows = prepared.join(F.broadcast(found.folds.select("date").distinct()), "date").select("client_id", "date", "churn", "features")
+    each = rows.select("*", F.posexplode(vector_to_array("features")).alias("at", "value"))
+
+    def place(salt: int) -> F.Column:
+        shuffled = F.xxhash64(F.lit(seed), F.lit(salt), "at", "client_id")
+        return F.row_number().over(Window.partitionBy("date", "at").orderBy(shuffled, "client_id"))
+
+    takers = each.withColumn("place", place(0)).drop("value")
+    givers = each.withColumn("place", place(1)).select("date", "at", "place", "value")
+    scrambled = takers.join(givers, ["date", "at", "place"])
+    values = F.transform(vector_to_array("features"), lambda v, i: F.when(i == F.col("at"), F.col("value")).otherwise(v))
+    name = F.get(F.array(*map(F.lit, names)), F.col("at"))
+    scrambled = scrambled.select("client_id", "date", "churn", "features", array_to_vector(values).alias("other"), name.alias("feature"))
+    untouched = rows.select("*", F.col("features").alias("other"), F.lit("none").alias("feature"))
+    first = found.predictions(untouched.unionByName(scrambled)).withColumnRenamed("predicted", "usual").drop("probability", "fit", "window", "positive_weight")
+    second = found.predictions(first.drop("features").withColumnRenamed("other", "features"))
+    changed = second.groupBy("feature").agg(F.count_if(F.col("predicted") != F.col("usual")).alias("n_changed"))
+    return pooled_metrics(second, by=["feature"]).join(changed, "feature").select("feature", "n_changed", "accuracy", "precision", "recall")
+
+
 def score_live(prepared: DataFrame, live: DataFrame, periods: list[dt.date], estimator, window: int,
                positive_weight: float) -> DataFrame:
     """Fit on the window's live range and score every live row."""

@@ -46,9 +46,9 @@ def _totals() -> list[Column]:
     ]
 
 
-def day_totals(lines: DataFrame) -> DataFrame:
-    """Additive partial aggregates of typed lines per client and order day."""
-    return lines.groupBy("client_id", "date_order").agg(*_totals())
+def day_totals(lines: DataFrame, also_by: tuple[str, ...] = ()) -> DataFrame:
+    """Additive partial aggregates of typed lines per client, order day and columns ``also_by``."""
+    return lines.groupBy("client_id", "date_order", *also_by).agg(*_totals())
 
 
 def day_deltas(joined_lines: DataFrame) -> DataFrame:
@@ -59,10 +59,10 @@ def day_deltas(joined_lines: DataFrame) -> DataFrame:
     return joined_lines.groupBy("client_id", "date_order").agg(*aggs)
 
 
-def line_values(lines: DataFrame) -> DataFrame:
-    """``client_id``, ``date_order``, ``kind`` and ``value`` of every counted column of every line."""
+def line_values(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``client_id``, ``date_order``, columns ``keep``, ``kind`` and ``value`` of every counted column of every line."""
     values = [F.struct(F.lit(name).alias("kind"), F.col(src).cast("string").alias("value")) for src, name in _SETS.items()]
-    return lines.select("client_id", "date_order", F.inline(F.array(*values)))
+    return lines.select("client_id", "date_order", *keep, F.inline(F.array(*values)))
 
 
 def state_values(days: DataFrame) -> DataFrame:

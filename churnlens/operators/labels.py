@@ -58,8 +58,10 @@ def label_churn(changes: DataFrame, threshold: float = -0.5) -> DataFrame:
 TOP_N_BUCKETS = 64
 
 
-def top_clients(labelled: DataFrame, n: int = 10_000, buckets: int = TOP_N_BUCKETS) -> DataFrame:
-    """The ``n`` highest-selling rows of each period; ties go to the smaller client_id.
+def top_clients(
+    labelled: DataFrame, n: int = 10_000, buckets: int = TOP_N_BUCKETS, by: tuple[str, ...] = ("date",)
+) -> DataFrame:
+    """The ``n`` highest-selling rows of each period (or group ``by``); ties go to the smaller client_id.
 
     NaN sales rank above every number.  Each period is ranked in salted buckets
     first, so no task sorts a whole period, and only the per-bucket top ``n``
@@ -67,7 +69,7 @@ def top_clients(labelled: DataFrame, n: int = 10_000, buckets: int = TOP_N_BUCKE
     """
     return top_n_per_group(
         labelled,
-        ["date"],
+        [*by],
         [F.col("sales_net").desc(), F.col("client_id").asc()],
         n,
         salt_col="client_id",

@@ -28,16 +28,16 @@ def add_client_age(merged: DataFrame) -> DataFrame:
     return merged.withColumn("client_age", F.datediff("date", "date_order_first").cast("long"))
 
 
-def last_order_filter(merged: DataFrame, last_order_days: int | None = 90) -> DataFrame:
+def last_order_filter(merged: DataFrame, last_order_days: int | None = 90, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep rows whose client's last order is fewer than ``last_order_days`` after ``date``.
 
     A last order before the period end always passes.  ``None`` keeps every row.
-    Output columns follow ``MERGED_COLUMNS``.
+    Output columns are those of ``keep`` and ``MERGED_COLUMNS``.
     """
     aged = add_client_age(merged)
     if last_order_days is not None:
         aged = aged.where(F.datediff("date_order_last", "date") < F.lit(last_order_days))
-    return aged.select(*MERGED_COLUMNS)
+    return aged.select(*keep, *MERGED_COLUMNS)
 
 
 def latest_date(merged: DataFrame) -> F.Column:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import daily, labels, lines, merge, monitoring, panel, validation
+from churnlens.operators import daily, labels, lines, merge, monitoring, panel, retention, validation
 from churnlens.plans.feature_build import FeatureBuild
+from churnlens.plans.point_in_time import PointInTimeBuild
 from churnlens.session import fresh_dir
 from churnlens.settings import FeatureSettings
 from churnlens.sources import sinks
@@ -24,6 +25,11 @@ def feature_build(spark: SparkSession, data_dir: str, settings: FeatureSettings
     return FeatureBuild(tables.order_lines(), tables.relationships(), settings)
 
 
+def point_in_time_build(spark: SparkSession, data_dir: str) -> PointInTimeBuild:
+    tables = InputTables(spark, data_dir)
+    return PointInTimeBuild(tables.order_lines(), tables.relationships())
+
+
 # Raw input and line-level steps.
 
 
@@ -46,8 +52,9 @@ def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine report of order lines with their first problem."""
-    return validation.validate_order_lines(InputTables(spark, data_dir).order_lines())
+    """Order lines with a problem and the first one found, stored in a table of their own."""
+    report = validation.validate_order_lines(InputTables(spark, data_dir).order_lines())
+    return spark.read.schema(report.schema).parquet(sinks.write_table(report, fresh_dir(spark, "quarantine")))
 
 
 def validate_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +282,26 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted
 
 
+def point_in_time_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training and live tables of a run at each past quarter end, from the lines known then."""
+    return point_in_time_build(spark, data_dir).tables
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the clients who first ordered in a quarter, how many still order in later ones."""
+    return retention.cohort_retention(lines.parse_dates(InputTables(spark, data_dir).order_lines()))
+
+
+def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's change in total sales by the clients behind it."""
+    return retention.sales_bridge(lines.parse_dates(InputTables(spark, data_dir).order_lines()))
+
+
+def order_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients who have been silent for long by their own habit."""
+    return retention.order_silence(lines.parse_dates(InputTables(spark, data_dir).order_lines()))
+
+
 # Stored feature tables.
 
 
@@ -299,10 +326,10 @@ def monthly_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store training and live tables, then return the training table read back."""
+    """Store training and live tables, then return the training table read back by its name."""
     build = feature_build(spark, data_dir)
-    train_path, _ = sinks.write_feature_tables(build.training, build.live, fresh_dir(spark, "feature-tables"))
-    return spark.read.parquet(train_path).select(*merge.MERGED_COLUMNS)
+    sinks.write_feature_tables(build.training, build.live, fresh_dir(spark, "feature-tables"), ("churn_training", "churn_live"))
+    return spark.table("churn_training").select(*merge.MERGED_COLUMNS)
 
 
 def reuse_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,6 +396,9 @@ _STAGES_COUNTS = " UNION ALL ".join(
 )
 
 REFERENCE_SQL = {
+    "cohort_retention": retention.COHORT_RETENTION_SQL,
+    "sales_bridge": retention.SALES_BRIDGE_SQL,
+    "order_silence": retention.ORDER_SILENCE_SQL,
     "scan_transactions": "SELECT * FROM order_lines",
     "parse_dates": lines.PARSED_LINES_SQL,
     "drop_null_rows": "SELECT * FROM order_lines WHERE "

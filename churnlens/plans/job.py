@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.ml import backtest as bt
-from churnlens.ml.estimators import weighted_gbt
+from churnlens.ml.boosting import BoostedTrees
 from churnlens.operators import merge, validation
 from churnlens.plans.feature_build import FeatureBuild
 from churnlens.settings import FeatureSettings, ModelSettings
@@ -59,7 +59,7 @@ def evaluate_and_score(
     """Backtest with the configured window, pool the metrics, refit and score live rows."""
     model = model or ModelSettings()
     if estimator is None:
-        estimator = weighted_gbt(model)
+        estimator = BoostedTrees(model)
         description = description or model.describe()
     description = description or type(estimator).__name__
     prepared = bt.prepare(training, model.positive_weight)
@@ -77,6 +77,10 @@ class JobPaths:
     relationships: str
     run_log: str  # run-log table, appended to
     output_dir: str  # predictions CSV, quarantine and feature store live here
+    database: str | None = None  # where the catalog names the newest outputs, if anywhere
+
+    def table(self, name: str) -> str | None:
+        return f"{self.database}.{name}" if self.database else None
 
     @property
     def predictions(self) -> str:
@@ -99,7 +103,10 @@ def run_churn_job(
     reuse_features: bool = True,
     relationships_format: str = "parquet",
 ) -> DataFrame:
-    """Run the whole job and return the live predictions as written to CSV."""
+    """Run the whole job and return the live predictions as written to CSV.
+
+    With ``paths.database``, its tables churn_quarantine and churn_predictions stand for the newest run.
+    """
     features = features or FeatureSettings()
     model = model or ModelSettings()
     order_lines = readers.read_order_lines(spark, paths.order_lines)
@@ -110,13 +117,13 @@ def run_churn_job(
 
     # Lines the features cannot use go to their own table with their problem.
     report = validation.validate_order_lines(order_lines)
-    sinks.write_table(report, paths.quarantine)
+    sinks.write_table(report, paths.quarantine, table=paths.table("churn_quarantine"))
 
     training, live, _ = cached_feature_tables(
         order_lines, relationships, features, paths.feature_store, reuse=reuse_features
     )
     result = evaluate_and_score(training, live, model)
-    sinks.write_predictions_csv(result.predictions, paths.predictions)
+    sinks.write_predictions_csv(result.predictions, paths.predictions, paths.table("churn_predictions"))
     # One row per run; earlier rows are never rewritten.
     sinks.append_run_log(result.metrics, paths.run_log)
     return sinks.read_predictions_csv(spark, paths.predictions)

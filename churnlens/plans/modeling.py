@@ -2,25 +2,25 @@
 
 Each function takes a ``SparkSession`` and the folder holding the input tables.
 The boosted-tree reports build the feature tables, checkpoint the model input
-once and fit their folds concurrently.  The baseline reports use
+once and fit all their folds in one job.  The baseline reports use
 ``MeanChangeClassifier``, whose predictions can be checked by value.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.ranking import with_global_position
 from churnlens.ml import backtest as bt
+from churnlens.ml.boosting import BoostedTrees
 from churnlens.ml.estimators import MeanChangeClassifier, weighted_gbt
 from churnlens.ml.features import assemble_features as assemble
 from churnlens.operators.merge import FEATURE_COLUMNS
 from churnlens.plans import job
-from churnlens.plans.datasets import feature_build
+from churnlens.plans.datasets import feature_build, point_in_time_build
+from churnlens.plans.point_in_time import gains_by_tenth, judged_runs
 from churnlens.session import fresh_dir
 from churnlens.settings import ModelSettings
 from churnlens.sources import sinks
@@ -59,7 +59,7 @@ def fit_weighted_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and churn probability of every training row from trees fitted on all of them."""
     p = _Prepared(spark, data_dir)
-    model = weighted_gbt().fit(p.prepared)
+    model = BoostedTrees().fit(p.prepared)
     return model.transform(p.prepared).select(
         "client_id",
         "date",
@@ -72,7 +72,7 @@ def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on every training period (window -1) and score each live row."""
     p = _Prepared(spark, data_dir)
-    return bt.score_live(p.prepared, p.live, p.periods, weighted_gbt(), -1, ModelSettings().positive_weight)
+    return bt.score_live(p.prepared, p.live, p.periods, BoostedTrees(), -1, ModelSettings().positive_weight)
 
 
 def value_at_risk_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def value_at_risk_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     Negative sales rank below zero and NaN sales last; equal values go by client.
     """
     p = _Prepared(spark, data_dir)
-    scored = bt.score_live(p.prepared, p.live, p.periods, weighted_gbt(), -1, ModelSettings().positive_weight)
+    scored = bt.score_live(p.prepared, p.live, p.periods, BoostedTrees(), -1, ModelSettings().positive_weight)
     valued = scored.join(p.live.select("client_id", "sales_net"), "client_id")
     valued = valued.withColumn("value_at_risk", F.col("predicted_churn_proba") * F.col("sales_net"))
     order = [F.isnan("value_at_risk"), F.desc("value_at_risk"), F.col("client_id")]
@@ -89,9 +89,9 @@ def value_at_risk_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("position", "client_id", "sales_net", "predicted_churn", "predicted_churn_proba", "value_at_risk")
 
 
-def _backtest(spark: SparkSession, data_dir: str, window: int, estimator=None) -> DataFrame:
+def _backtest(spark: SparkSession, data_dir: str, window: int) -> DataFrame:
     p = _Prepared(spark, data_dir)
-    preds = bt.backtest_predictions(p.prepared, p.periods, estimator or weighted_gbt(), [window])
+    preds = bt.backtest_predictions(p.prepared, p.periods, BoostedTrees(), [window])
     return preds
 
 
@@ -147,17 +147,20 @@ def fold_training_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit rows (first to before last training period) and predict rows (last period)."""
     training = feature_build(spark, data_dir).training
-    periods = bt.period_list(training)
-    start, predict = periods[0], periods[-1]
-    d = F.col("date")
-    return training.where((d >= F.lit(start)) & (d <= F.lit(predict))).select(
-        "client_id", "date", "churn", F.when(d == F.lit(predict), "predict").otherwise("fit").alias("slice")
-    )
+    last = F.col("date") == training.agg(F.max("date")).scalar()
+    return training.select("client_id", "date", "churn", F.when(last, "predict").otherwise("fit").alias("slice"))
 
 
 def union_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expanding backtest of the mean-change baseline, all folds stacked."""
-    return _backtest(spark, data_dir, -1, MeanChangeClassifier()).select("client_id", "date", "churn", "predicted")
+    """Expanding backtest of the mean-change baseline, all folds stacked.
+
+    With fewer than two training periods there are no folds and no rows.
+    """
+    p = _Prepared(spark, data_dir)
+    if len(p.periods) < 2:
+        return bt.no_predictions(spark).select("client_id", "date", "churn", "predicted")
+    preds = bt.backtest_predictions(p.prepared, p.periods, MeanChangeClassifier(), [-1])
+    return preds.select("client_id", "date", "churn", "predicted")
 
 
 def confusion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,45 +198,44 @@ def custom_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled expanding-backtest metrics for churn weights 1, 3.2, 4, 4.5 and 5."""
-    build = feature_build(spark, data_dir)
-    base = bt.prepare(build.training, 1.0)
-    periods = bt.period_list(base)
-    bt.check_window(-1, len(periods))
-    folds, _ = bt.plan_folds(periods, -1)
-    jobs, keys = [], []
-    for w in CLASS_WEIGHTS:
-        weighted = base.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(w)).otherwise(F.lit(1.0)))
-        for f in folds:
-            jobs.append((weighted_gbt(), bt._slice(weighted, f)))
-            keys.append((w, f))
-    models = bt.fit_many(jobs, ModelSettings().parallelism)
-    parts = [
-        bt._predictions(m, base.where(F.col("date") == F.lit(f.predict_date))).withColumn(
-            "positive_weight", F.lit(w)
-        )
-        for (w, f), m in zip(keys, models)
-    ]
-    preds = reduce(DataFrame.unionByName, parts)
-    return bt.pooled_metrics(preds, by=["positive_weight"])
+    p = _Prepared(spark, data_dir)
+    found = bt.boosted_backtest(p.prepared, p.periods, ModelSettings(), [-1], CLASS_WEIGHTS)
+    return bt.pooled_metrics(found.predictions(p.prepared), by=["positive_weight"])
 
 
 def window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled metrics for the expanding window and every usable sliding window."""
     p = _Prepared(spark, data_dir)
     windows = bt.usable_windows(len(p.periods))
-    preds = bt.backtest_predictions(p.prepared, p.periods, weighted_gbt(), windows)
+    preds = bt.backtest_predictions(p.prepared, p.periods, BoostedTrees(), windows) if windows else bt.no_predictions(spark)
     metrics = bt.pooled_metrics(preds, by=["window"])
     sizes = preds.groupBy("window").agg(F.count(F.lit(1)).alias("n_predicted_rows"))
     return metrics.join(sizes, "window").select("window", "n_predicted_rows", "accuracy", "precision", "recall")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the expanding backtest loses when one feature at a time is scrambled within each period."""
+    p = _Prepared(spark, data_dir)
+    return bt.feature_importance(bt.boosted_backtest(p.prepared, p.periods, ModelSettings(), [-1]), p.prepared, FEATURE_COLUMNS)
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job as it would have run at each past quarter end, judged by what happened next."""
+    return judged_runs(point_in_time_build(spark, data_dir).scored())
+
+
+def value_at_risk_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churners and their sales in each tenth of past value-at-risk rankings."""
+    return gains_by_tenth(point_in_time_build(spark, data_dir).scored())
+
+
 def _run_log_copy(spark: SparkSession, data_dir: str) -> str:
     folder = fresh_dir(spark, "run-log")
     sinks.seed_run_log(InputTables(spark, data_dir).run_log(), folder)
     return folder
 
 
-def churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_job(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Whole run over the folder's tables; returns the live predictions read back from CSV."""
     tables = InputTables(spark, data_dir)
     paths = job.JobPaths(
@@ -241,13 +243,15 @@ def churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
         relationships=tables.path("client_relations"),
         run_log=_run_log_copy(spark, data_dir),
         output_dir=fresh_dir(spark, "churn-job"),
+        database=database,
     )
     return job.run_churn_job(spark, paths)
 
 
 def write_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live predictions written as CSV with a header, then read back."""
-    return churn_job(spark, data_dir)
+    """Live predictions written as CSV with a header, then read back by their table name."""
+    churn_job(spark, data_dir, database="default")
+    return spark.table("churn_predictions")
 
 
 def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ class ModelSettings:
 
     window: -1 fits each fold on all earlier training periods; k >= 1 on the previous k.
     positive_weight: sample weight of churn rows (other rows weigh 1).
-    parallelism: folds fitted at the same time, as in Spark's CrossValidator.
+    parallelism: folds of other estimators fitted at the same time, as in Spark's CrossValidator.
     """
 
     window: int = -1
@@ -60,7 +60,7 @@ class ModelSettings:
     def describe(self) -> str:
         """Text naming the classifier and its class weight, as stored in the run log."""
         return (
-            f"GBTClassifier(maxIter={self.max_iter}, stepSize={self.step_size}, "
+            f"BoostedTrees(maxIter={self.max_iter}, stepSize={self.step_size}, "
             f"maxDepth={self.max_depth}, minInstancesPerNode={self.min_instances_per_node}, "
             f"positive_weight={self.positive_weight:g})"
         )

@@ -2,7 +2,8 @@
 
 Tables that a run replaces are written as new versions (see ``versions``):
 Spark's committer publishes ``_SUCCESS`` only after all tasks have committed,
-readers take the newest committed version, and nothing is deleted.  The run
+readers take the newest committed version, and nothing is deleted.  With a ``table``
+name, the catalog entry of that name moves to the new version too.  The run
 log is appended to in place.
 """
 
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from churnlens.sources import schemas, versions
 
 
-def write_table(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
+def write_table(df: DataFrame, folder: str, partition_by: str | None = None, table: str | None = None) -> str:
     """Write ``df`` as the new contents of the Parquet table at ``folder``."""
-    return versions.write_version(df, folder, "parquet", partition_by)
+    path = versions.write_version(df, folder, "parquet", partition_by)
+    if table:
+        versions.publish(df.sparkSession, table, path)
+    return path
 
 
 def read_table(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
@@ -27,7 +31,9 @@ def read_table(spark: SparkSession, folder: str, columns: list[str]) -> DataFram
 FEATURE_PARTS = ("training", "live")
 
 
-def write_feature_tables(training: DataFrame, live: DataFrame, folder: str) -> tuple[str, str]:
+def write_feature_tables(
+    training: DataFrame, live: DataFrame, folder: str, tables: tuple[str, str] | None = None
+) -> tuple[str, str]:
     """Store training and live tables as one new version under ``folder``.
 
     An empty table is stored with its columns.  The pair counts as stored once both have committed; returns the
@@ -37,6 +43,8 @@ def write_feature_tables(training: DataFrame, live: DataFrame, folder: str) -> t
     train_path, live_path = f"{base}/training", f"{base}/live"
     training.write.mode("errorifexists").parquet(train_path)
     live.write.mode("errorifexists").parquet(live_path)
+    for name, path in zip(tables or (), (train_path, live_path)):
+        versions.publish(training.sparkSession, name, path)
     return train_path, live_path
 
 
@@ -46,14 +54,17 @@ def latest_feature_tables(spark: SparkSession, folder: str) -> tuple[str, str] |
     return (f"{base}/training", f"{base}/live") if base else None
 
 
-def write_predictions_csv(predictions: DataFrame, path: str) -> str:
+def write_predictions_csv(predictions: DataFrame, path: str, table: str | None = None) -> str:
     """Predictions as CSV with a header line, as the new contents at ``path``.
 
     Doubles are printed in their shortest round-trip form, so reading the file
     back gives the same values.  Returns the folder of the written version.
     """
     cols = [f.name for f in schemas.PREDICTIONS.fields]
-    return versions.write_version(predictions.select(*cols), path, "csv", header=True)
+    written = versions.write_version(predictions.select(*cols), path, "csv", header=True)
+    if table:
+        versions.publish(predictions.sparkSession, table, written, "csv", schema=schemas.PREDICTIONS, header="true")
+    return written
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:

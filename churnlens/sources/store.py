@@ -2,10 +2,7 @@
 
 A stored pair is reused only when both tables committed completely under the
 same key.  The key hashes the feature settings together with a fingerprint of
-each input.  A file-backed input is fingerprinted by its files' paths, sizes
-and modification times, taken from one listing per folder, so deciding on
-reuse reads no data; any rewritten, added or removed file changes the key.
-Other inputs are fingerprinted by content: row count and an order-independent
+each input's content: row count and an order-independent
 sum of row hashes from one distributed aggregate.  A stopped run leaves a
 folder without both committed tables, which is rebuilt as new versions.
 """
@@ -23,7 +20,8 @@ from churnlens.sources import sinks
 
 def content_fingerprint(df: DataFrame) -> str:
     """Row count and wrapping sum of 64-bit row hashes: equal for equal multisets of rows."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    # Hashes pass over nulls, so the flags tell in which column a value stands.
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     # Sum as decimal so the total cannot overflow; the order of rows does not matter.
     totals = df.agg(
         F.count(F.lit(1)).alias("n"),

@@ -5,6 +5,9 @@ else uses.  Spark's committer adds ``_SUCCESS`` when all tasks have committed,
 and readers take the newest version that has it.  A later write therefore
 replaces what readers see, a stopped write is never taken as complete, and no
 existing file is removed.  Old versions can be cleared by a retention job.
+
+``publish`` gives such a table a name in the session's catalog.  The name always stands for
+the newest complete version, so a plain ``spark.table`` reads the last run and nothing else.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v-"
 
@@ -64,6 +68,30 @@ def write_version(df: DataFrame, folder: str, fmt: str = "parquet", partition_by
     return path
 
 
+def publish(
+    spark: SparkSession, table: str, path: str, fmt: str = "parquet", schema: StructType | None = None, **options
+) -> None:
+    """Let the catalog table ``table`` stand for the complete version at ``path``.
+
+    A table of that name moves there in one step; with other columns or another format it is
+    declared anew.  Only the catalog entry changes.  A table that owns its files is refused, as replacing
+    it would delete them.
+    """
+    schema = schema or spark.read.format(fmt).options(**options).load(path).schema
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table; name another one for published versions")
+        kind = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}["Provider"]
+        same = [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in schema]
+        if same and kind.lower() == fmt:
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path, fmt, schema, **options)
+
+
 def require_latest(spark: SparkSession, folder: str, parts: tuple[str, ...] = ("",)) -> str:
     path = latest_version(spark, folder, parts)
     if path is None:

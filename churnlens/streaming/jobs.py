@@ -135,6 +135,11 @@ def ingest_order_lines(stream: DataFrame, store: str, quarantine: str, checkpoin
     _run_to_sink(flagged.where(excluded), quarantine, f"{checkpoint}/quarantine")
 
 
+FEATURE_COLUMNS = (
+    "client_id long, date date, sales_net double, order_time long, n_channels long, n_branches long, "
+    "n_products long, n_order long, payment_time long"
+)
+
 # Client hash buckets of the per-day state; a batch reads only the buckets of the
 # clients it touched, so small batches read a small share of the state.
 STATE_BUCKETS = 64
@@ -194,8 +199,13 @@ def incremental_period_features(
 
 
 def current_features(spark: SparkSession, state: str) -> DataFrame:
-    """Latest features per client: rows from the newest batch that rebuilt the client."""
+    """Latest features per client: rows from the newest batch that rebuilt the client.
+
+    There are none as long as no line has a relationship row.
+    """
     rows = read_batches(spark, f"{state}/features")
+    if rows is None:
+        return spark.createDataFrame([], FEATURE_COLUMNS)
     latest = rows.groupBy("client_id").agg(F.max("batch").alias("batch"))
     return rows.join(latest, ["client_id", "batch"], "left_semi").drop("batch")
 

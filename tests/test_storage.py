@@ -115,3 +115,29 @@ def test_changed_contents_change_the_key(spark):
 
     one, other = (spark.createDataFrame([(v,)], "k long") for v in (1, 2))
     assert store_key({}, {"t": one}) != store_key({}, {"t": other})
+
+
+def test_table_name_stands_for_the_last_run(spark):
+    name, other = "churnlens_test_published", "churnlens_test_managed"
+    folder = _tmp() + "/it's a table"
+    one, two = spark.range(3), spark.range(10, 12)
+    first = sinks.write_table(one, folder, table=name)
+    sinks.write_table(two, folder, table=name)
+    assert sorted(r[0] for r in spark.table(name).collect()) == [10, 11]
+    assert spark.read.parquet(first).count() == 3  # nothing was deleted
+    sinks.write_table(two.withColumn("more", F.lit("x")), folder, table=name)
+    assert spark.table(name).columns == ["id", "more"] and spark.table(name).count() == 2
+    predictions = spark.createDataFrame([(1, 1, 0.1 + 0.2)], "client_id long, predicted_churn int, predicted_churn_proba double")
+    sinks.write_predictions_csv(predictions, folder, table=name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(1, 1, 0.1 + 0.2)]
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {other} (id long) USING parquet")
+    with pytest.raises(ValueError, match="external"):
+        versions.publish(spark, other, first)
+    spark.sql(f"DROP TABLE {other}")
+
+
+def test_fingerprint_sees_in_which_column_a_value_stands(spark):
+    schema = "product_id long, branch_id long"
+    one, other = (spark.createDataFrame([row], schema) for row in ((5, None), (None, 5)))
+    assert content_fingerprint(one) != content_fingerprint(other)
