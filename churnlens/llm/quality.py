@@ -17,42 +17,49 @@ from pyspark.sql import DataFrame
 from churnlens.llm.text import add_from_text, byte_values, mixed, slices, words
 
 TABLE_BITS = 17
+UNIT = 1 << 24
 CHARACTERS = (3, 4)
 _WORD_BYTES = np.array([b > 32 for b in range(256)])
 _VALUES = byte_values(_WORD_BYTES, folded=False)
 _REPEATED = np.uint64(0x5EED)
 
 
-def features(data: np.ndarray, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Table places per kind of feature, each with the first of every text and the end of the last.
+def features(data: np.ndarray, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Table places per kind of feature, with the first and the end of every text's own.
+
+    Those that reach into the next text belong to none.
 
     A word that repeats the one before it counts as one and the same pair,
     whatever the word.
     """
     mask = np.uint64((1 << TABLE_BITS) - 1)
     text = words(data, starts, _VALUES)
-    found = [((text.hash & mask).astype(np.int32), text.first)]
+    found = [((text.hash & mask).astype(np.int32), text.first[:-1], text.first[1:])]
     pair = mixed(text.hash[:-1] * np.uint64(3) + text.hash[1:])
     pair[text.hash[:-1] == text.hash[1:]] = _REPEATED
-    begin = np.minimum(text.first, len(pair))
-    found.append(((pair & mask).astype(np.int32), begin))
+    found.append(((pair & mask).astype(np.int32), text.first[:-1], np.maximum(text.first[1:] - 1, text.first[:-1])))
     for size in CHARACTERS:
         length = max(len(data) - size + 1, 0)
         key = np.full(length, size, np.uint64)
         for i in range(size):
             key = (key << np.uint64(8)) | data[i : length + i]
-        found.append(((mixed(key) & mask).astype(np.int32), np.minimum(starts, length)))
+        found.append(((mixed(key) & mask).astype(np.int32), starts[:-1], np.maximum(starts[1:] - size + 1, starts[:-1])))
     return found
 
 
 def _sums(weight: np.ndarray, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Per text, the mean over kinds of features of the mean weight of that kind."""
+    """Per text, the mean over kinds of features of the mean weight of that kind.
+
+    Weights are whole numbers, so that a text's sum does not depend on the texts beside it.
+    """
     total = np.zeros(len(starts) - 1)
     kinds = features(data, starts)
-    for place, first in kinds:
-        running = np.concatenate([[0.0], np.cumsum(weight[place], dtype=np.float64)])
-        total += (running[first[1:]] - running[first[:-1]]) / np.maximum(np.diff(first), 1)
-    return total / len(kinds)
+    for place, first, end in kinds:
+        running = np.concatenate([[0], np.cumsum(weight[place], dtype=np.int64)])
+        # A text at the end may be shorter than one feature and begin behind the last place.
+        low, high = np.minimum(first, len(place)), np.minimum(end, len(place))
+        total += (running[high] - running[low]) / np.maximum(end - first, 1)
+    return total / len(kinds) / UNIT
 
 
 class QualityModel:
@@ -62,9 +69,9 @@ class QualityModel:
         self.vectors, self.output, self.bias = vectors, output, bias
 
     def collapsed(self) -> tuple[np.ndarray, float]:
-        """Per table place its part of the log odds of class 1, and the constant part."""
+        """Per table place its part of the log odds of class 1 in parts of ``UNIT``, and the constant part."""
         difference = self.output[:, 1] - self.output[:, 0]
-        return (self.vectors @ difference).astype(np.float32), float(self.bias[1] - self.bias[0])
+        return np.rint((self.vectors @ difference) * UNIT).astype(np.int64), float(self.bias[1] - self.bias[0])
 
 
 def fit_quality_model(
@@ -88,7 +95,7 @@ def fit_quality_model(
     for _, _, part, begin in slices(data, starts):
         kinds = features(part, begin)
         for i in range(len(begin) - 1):
-            own = [place[first[i] : first[i + 1]] for place, first in kinds]
+            own = [place[first[i] : end[i]] for place, first, end in kinds]
             place = np.concatenate(own)
             share = np.concatenate([np.full(len(p), 1 / len(p) / len(own)) for p in own if len(p)] or [np.zeros(0)])
             unique, at = np.unique(place, return_inverse=True)
