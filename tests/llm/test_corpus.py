@@ -300,3 +300,39 @@ def test_head_ends_at_the_first_text_or_tag_of_the_body():
     assert render(head + "First <b>words</b><p>Block") == "First words\n\nBlock"
     assert render(head + "<font size=2>Open<div>Block</div>") == "Open\nBlock"
     assert render(head + "</head><body>Text") == render(head + "<body>Text") == "Text"
+
+
+def test_score_of_a_text_does_not_depend_on_its_neighbours(spark):
+    sample = [(prose(40), 1) for _ in range(40)] + [(" ".join([w] * 40), 0) for w in VOCABULARY[:40]]
+    model = fit_quality_model(sample)
+    texts = [prose(5), "ab", "", "x", prose(300), "word word", None, prose(30), "é"]
+    score = lambda rows: [row["score"] for row in score_quality(spark.createDataFrame([(t,) for t in rows], "text string").coalesce(1), model).collect()]
+    together = score(texts)
+    assert together == [score([text])[0] for text in texts] == score(texts[::-1])[::-1]
+
+
+def test_members_of_a_large_group_that_differ_from_each_other(spark, monkeypatch):
+    # Made-up edits of one text: some near it, some far from it but near each other, many near nothing.
+    from churnlens.llm import similar
+
+    monkeypatch.setattr(similar, "DIRECT", 4)
+    random_ = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for number in range(90):
+        words, edits = list(base), random_.randint(0, 9)
+        for place in random_.sample(range(150), edits):
+            words[place] = f"new{number}x{place}"
+        texts.append(words)
+        if number % 6 == 0:  # a companion with one more edit, and one with a part left out
+            texts.append([*words[:75], "more", *words[76:]])
+            texts.append(words[:40] + words[46:])
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 10 < len(set(group)) < 80
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert {row["doc_id"]: row["component_id"] for row in similar_documents(docs).collect()} == dict(enumerate(group))
