@@ -3,13 +3,17 @@
 A page is read into a tree that supplies the tags HTML lets authors leave out.
 Rendering walks the tree: hidden elements give nothing, blocks stand on lines of
 their own with the spacing of their kind, list items get markers and indents, and
-the cells of a table are aligned in columns.
+the cells of a table are aligned in columns, spanning cells included.  Nothing here
+calls itself, so pages may nest to any depth and keep all their text and layout.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Generator
 from html import unescape
 
 import pyarrow as pa
@@ -45,13 +49,19 @@ ENDS = {
     "option": ({"option"}, {"select", "datalist"}),
     "optgroup": ({"option", "optgroup"}, {"select"}),
 }
+#: An end tag looks no further than the open cell or table that it stands in.
+CELLS = frozenset("table td th caption".split())
+TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th colgroup".split())
+#: Lists and quotations nested deeper stay at this indent, so that a text grows no faster than its page.
+MAX_INDENTS = 40
+#: Quotes hold a value only after "="; a stray one is part of the tag.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.S
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_LOOK = re.compile(r"hidden|style|start|value|alt|type|display|visibility", re.I)
+_LOOK = re.compile(r"hidden|style|start|value|alt|type|display|visibility|span", re.I)
 
 
 class Node:
@@ -63,74 +73,85 @@ class Node:
         self.name, self.look, self.children = name, look, []
 
 
+class OpenElements:
+    """The elements open at one place of a page, outermost first, with the places of each name."""
+
+    def __init__(self, root: Node):
+        self.nodes, self.places = [root], defaultdict(list)
+
+    def add(self, node: Node) -> None:
+        self.places[node.name].append(len(self.nodes))
+        self.nodes.append(node)
+
+    def innermost(self, names: frozenset[str] | set[str]) -> int:
+        """Place of the innermost open element of these names; 0 if there is none."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=0)
+
+    def close(self, names: frozenset[str] | set[str], scope: frozenset[str] | set[str]) -> bool:
+        """End the innermost element of ``names``, and all inside it, unless one of ``scope`` is open inside it."""
+        place = self.innermost(names)
+        if place <= self.innermost(scope):
+            return False
+        while len(self.nodes) > place:
+            self.places[self.nodes.pop().name].pop()
+        return True
+
+    def text(self, text: str) -> None:
+        if self.nodes[-1].name == "head" and _SPACE.sub("", text):
+            self.close({"head"}, set())
+        self.nodes[-1].children.append(text)
+
+    def drawn(self) -> bool:
+        """Whether the place is inside a drawing or formula."""
+        return self.innermost({"svg", "math"}) > 0
+
+
 def parse(html: str) -> Node:
     """Tree of a page.  Broken markup never fails: unknown ends are skipped, open elements end with the page."""
     root = Node("html", {})
-    open_, at, size = [root], 0, len(html)
+    open_, at, size = OpenElements(root), 0, len(html)
     while at < size:
         token = _TOKEN.search(html, at)
         if not token:
-            _text(open_, html[at:])
+            open_.text(html[at:])
             break
         if token.start() > at:
-            _text(open_, html[at : token.start()])
+            open_.text(html[at : token.start()])
         at, name = token.end(), token[2]
         if not name:
             continue
         name = name.lower()
         if token[1]:
-            if any(node.name == name for node in open_[1:]):
-                while open_.pop().name != name:
-                    pass
-            elif name == "p":
-                open_[-1].children.append(Node("p", {}))
+            edge = set() if name == "table" else {"table"} if name in TABLE_PARTS else CELLS
+            if not open_.close({name}, edge) and name == "p":
+                open_.nodes[-1].children.append(Node("p", {}))
             continue
         if name == "html":
             continue
-        if open_[-1].name == "head" and name not in IN_HEAD:
-            open_.pop()
-        if name in BLOCKS and name not in ("td", "th", "tr", "li") or name == "li":
-            _end(open_, {"p"}, {"td", "th", "li", "div", "table", "body", "blockquote", "section", "article"})
+        if open_.nodes[-1].name == "head" and name not in IN_HEAD:
+            open_.close({"head"}, set())
+        if name in BLOCKS and name not in ("td", "th", "tr"):
+            open_.close({"p"}, {"td", "th", "li", "div", "table", "body", "blockquote", "section", "article"})
         if name in ENDS:
-            _end(open_, *ENDS[name])
+            open_.close(*ENDS[name])
         look = {}
         if token[3] and (name == "tspan" or _LOOK.search(token[3])):
             look = {a[1].lower(): unescape(a[2] or a[3] or a[4] or "") for a in _ATTRIBUTE.finditer(token[3])}
-        if (name in UNSHOWN or look.get("display") == "none" or look.get("visibility") in ("hidden", "collapse")) and _drawn(open_):
+        if (name in UNSHOWN or look.get("display") == "none" or look.get("visibility") in ("hidden", "collapse")) and open_.drawn():
             look["hidden"] = ""
         node = Node(name, look)
-        open_[-1].children.append(node)
-        if name in VOID or token[3].endswith("/") and name not in BLOCKS and (name not in RAW or _drawn(open_)):
+        open_.nodes[-1].children.append(node)
+        if name in VOID or token[3].endswith("/") and name not in BLOCKS and (name not in RAW or open_.drawn()):
             continue
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
             node.children.append(html[at : end.start() if end else size])
             at = end.end() if end else size
             continue
-        open_.append(node)
+        open_.add(node)
     return root
 
 
-def _text(open_: list[Node], text: str) -> None:
-    if open_[-1].name == "head" and _SPACE.sub("", text):
-        open_.pop()
-    open_[-1].children.append(text)
-
-
-def _drawn(open_: list[Node]) -> bool:
-    """Whether the place is inside a drawing or formula."""
-    return any(node.name in ("svg", "math") for node in open_)
-
-
-def _end(open_: list[Node], names: set[str], scope: set[str]) -> None:
-    for place in range(len(open_) - 1, 0, -1):
-        if open_[place].name in names:
-            del open_[place:]
-            return
-        if open_[place].name in scope:
-            return
-
-
 def _visible(node: Node) -> bool:
     look = node.look
     if node.name in HIDDEN or "hidden" in look or node.name == "input" and look.get("type", "").lower() == "hidden":
@@ -178,7 +199,7 @@ class Page:
 
     def end(self, force: bool = False) -> None:
         if self.line or force:
-            self.lines.append("".join(self.line))
+            self.lines.append("".join(self.line).rstrip())
         self.line, self.blank = [], False
 
     def block(self, lines: list[str]) -> None:
@@ -190,7 +211,20 @@ class Page:
             self.lines += lines
 
 
-def _lines(node: Node, keep: bool = False) -> list[str]:
+def _result(call: Generator) -> list[str]:
+    """What a generator returns that yields other such generators to be given their results."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as done:
+            calls.pop()
+            result = done.value
+    return result
+
+
+def _lines(node: Node, keep: bool = False, indents: int = 0) -> Generator:
     """Lines of one element, without empty ones at the ends."""
     page = Page()
     work: list = [(child, keep) for child in reversed(node.children)]
@@ -213,7 +247,7 @@ def _lines(node: Node, keep: bool = False) -> list[str]:
         elif child.name == "table":
             page.end()
             page.gap = 1
-            page.block(_table(child))
+            page.block((yield _table(child, indents)))
             page.gap = 1
         elif child.name in ("ul", "ol", "menu", "dir", "li", "dd", "blockquote"):
             space = 1 if child.name in SPACED and node.name != "li" else 0
@@ -225,8 +259,16 @@ def _lines(node: Node, keep: bool = False) -> list[str]:
                 if node.name == "ol":
                     number = int(child.look["value"]) if re.fullmatch(r"-?\d{1,9}", child.look.get("value", "")) else number
                     mark, number = f"{number}. ", number + 1
-            own = _lines(child, kept)
-            page.block([(mark if i == 0 else " " * len(mark)) + line if line else line for i, line in enumerate(own)])
+            own = yield _lines(child, kept, indents + bool(mark))
+            if mark and own:
+                indent = " " * len(mark)
+                if child.name == "li":
+                    own[0] = mark + own[0]
+                elif indents < MAX_INDENTS:
+                    own[0] = indent + own[0]
+                if indents < MAX_INDENTS:
+                    own[1:] = [line and indent + line for line in own[1:]]
+            page.block(own)
             page.gap = max(page.gap, space)
         else:
             kept = kept or child.name in ("pre", "textarea")
@@ -242,73 +284,88 @@ def _lines(node: Node, keep: bool = False) -> list[str]:
                 inner = [" ", *inner, " "]
             work += [(piece, kept) for piece in reversed(inner)]
     page.end()
-    lines = [line.rstrip() for line in page.lines]
+    lines, first = page.lines, 0
     while lines and not lines[-1]:
         lines.pop()
-    while lines and not lines[0]:
-        lines.pop(0)
-    return lines
+    while first < len(lines) and not lines[first]:
+        first += 1
+    return lines[first:]
+
 
+def _span(cell: Node, name: str, most: int) -> int:
+    """Rows or columns that a cell takes up; a ``rowspan`` of 0 reaches to the end of its part of the table."""
+    digits = re.match(r"\s*(\d{1,6})", cell.look.get(name, ""))
+    found = int(digits[1]) if digits else 1
+    return min(found or (most if name == "rowspan" else 1), most)
 
-def _table(table: Node) -> list[str]:
-    """Rows of a table with cells padded to their column's width; captions and stray text come first."""
+
+def _table(table: Node, indents: int) -> Generator:
+    """Rows of a table with cells padded to their column's width; captions and stray text come first.
+
+    A cell over several columns is as wide as they are together.  The text of one
+    over several rows stands in the first, and its place stays empty in the others.
+    """
     head, rows, work = Node("div", {}), [], list(reversed(table.children))
+    # Last row in which a column is taken by a cell from above, and the column where the next cell goes.
+    taken, column = {}, 0
     while work:
         child = work.pop()
-        if isinstance(child, str) or child.name not in ("thead", "tbody", "tfoot", "tr", "td", "th", "colgroup"):
+        if child is None:
+            taken = {}
+        elif isinstance(child, str) or child.name not in TABLE_PARTS or child.name == "caption":
             head.children.append(child)
         elif not _visible(child):
             continue
         elif child.name in ("td", "th"):
-            rows = rows or [[]]
-            rows[-1].append(_lines(child))
-        else:
-            if child.name == "tr":
-                rows.append([])
+            rows = rows or [{}]
+            while taken.get(column, -1) >= len(rows) - 1:
+                column += 1
+            end, deep = column + _span(child, "colspan", 1000), _span(child, "rowspan", 65534)
+            rows[-1][column] = end, (yield _lines(child, False, indents))
+            if deep > 1:
+                taken |= dict.fromkeys(range(column, end), len(rows) + deep - 2)
+            column = end
+        elif child.name == "tr":
+            rows.append({})
+            column = 0
             work += reversed(child.children)
-    rows = [row for row in rows if any(row)]
-    columns = max(map(len, rows), default=0)
-    wide = [max([width(line) for row in rows if len(row) > i for line in row[i]] or [0]) for i in range(columns)]
-    out = _lines(head)
+        else:
+            work += [None, *reversed(child.children), None]
+    rows = [row for row in rows if any(lines for _, lines in row.values())]
+    # Columns in which no cell begins are part of the one before.
+    begins = sorted({column for row in rows for column in row})
+    rows = [
+        [(bisect_left(begins, column), bisect_left(begins, end), lines) for column, (end, lines) in row.items()] for row in rows
+    ]
+    wide = [0] * len(begins)
+    for first, end, lines in sorted((cell for row in rows for cell in row), key=lambda cell: cell[1] - cell[0]):
+        lack = max(map(width, lines), default=0) - sum(wide[first:end]) - 3 * (end - first - 1)
+        wide[end - 1] += max(lack, 0)
+    out = yield _lines(head, False, indents)
     for row in rows:
-        for at in range(max(map(len, row))):
-            cells = [cell[at] if at < len(cell) else "" for cell in row]
-            out.append(" | ".join(cell + " " * (space - width(cell)) for cell, space in zip(cells, wide)).rstrip())
+        for at in range(max(len(lines) for _, _, lines in row)):
+            parts, column = [], 0
+            for first, end, lines in row:
+                parts += [" " * space for space in wide[column:first]]
+                text = lines[at] if at < len(lines) else ""
+                parts.append(text + " " * (sum(wide[first:end]) + 3 * (end - first - 1) - width(text)))
+                column = end
+            out.append(" | ".join(parts).rstrip())
     return out
 
 
-MAX_DEPTH = 200
-
-
-def _shallow(root: Node) -> Node:
-    """Lift what is nested deeper than ``MAX_DEPTH`` up to that depth, so that no page exhausts the stack."""
-    level = [root]
-    for _ in range(MAX_DEPTH):
-        level = [child for node in level for child in node.children if isinstance(child, Node)]
-    for node in level:
-        flat, work = [], list(reversed(node.children))
-        while work:
-            child = work.pop()
-            if isinstance(child, Node) and _visible(child):
-                work += [" ", *reversed(child.children), " "]
-            elif isinstance(child, str):
-                flat.append(child)
-        node.children = flat
-    return root
-
-
 def render(html: str | None) -> str:
     """Visible text of one page; null gives an empty text."""
-    return "\n".join(_lines(_shallow(parse(html or ""))))
+    return "\n".join(_result(_lines(parse(html or ""))))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
     """Every page with its visible text in column ``name`` instead of its markup.
 
     A null or empty page has an empty text.  Other columns stay; one already
-    called ``name`` is replaced.
+    called ``name``, in whatever case, is replaced.
     """
-    kept = [c for c in pages.columns if c not in (html_col, name)]
+    kept = [c for c in pages.columns if c.lower() not in (html_col.lower(), name.lower())]
 
     def run(batches):
         for batch in batches:
