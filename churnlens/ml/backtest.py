@@ -331,11 +331,16 @@ def feature_importance(found: BoostedBacktest, prepared: DataFrame, names: list[
     return pooled_metrics(second, by=["feature"]).join(changed, "feature").select("feature", "n_changed", "accuracy", "precision", "recall")
 
 
+def live_model(prepared: DataFrame, periods: list[dt.date], estimator, window: int):
+    """The model for live rows, fitted on the periods that the window allows."""
+    _, live_fold = plan_folds(periods, window)
+    return estimator.copy().fit(_slice(prepared, live_fold))
+
+
 def score_live(prepared: DataFrame, live: DataFrame, periods: list[dt.date], estimator, window: int,
                positive_weight: float) -> DataFrame:
     """Fit on the window's live range and score every live row."""
-    _, live_fold = plan_folds(periods, window)
-    return score_with(estimator.copy().fit(_slice(prepared, live_fold)), live, positive_weight)
+    return score_with(live_model(prepared, periods, estimator, window), live, positive_weight)
 
 
 def score_with(model, live: DataFrame, positive_weight: float) -> DataFrame:

@@ -8,12 +8,15 @@ per call, so a report runs only the stages it needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import daily, labels, lines, merge, monitoring, panel, retention, validation
+from churnlens.operators import daily, fall_sources, labels, lines, merge, monitoring, panel, retention, validation
 from churnlens.plans.feature_build import FeatureBuild
 from churnlens.plans.point_in_time import PointInTimeBuild
+from churnlens.plans.refresh import changed_rows, refresh_state, state_tables, store_state
 from churnlens.session import fresh_dir
 from churnlens.settings import FeatureSettings
 from churnlens.sources import sinks
@@ -302,6 +305,13 @@ def order_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.order_silence(lines.parse_dates(InputTables(spark, data_dir).order_lines()))
 
 
+def sales_fall_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products, branches and order channels that lost the sales of churning clients."""
+    build = feature_build(spark, data_dir)
+    gaps = lines.order_gaps(build.order_days.select("client_id", "date_order"))
+    return fall_sources.sales_fall_sources(build.typed_lines, gaps, build.relation_rows, build.labelled)
+
+
 # Stored feature tables.
 
 
@@ -346,6 +356,15 @@ def reuse_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REFRESHED_SINCE = dt.datetime(2023, 8, 1, tzinfo=dt.timezone.utc)
+
+
+def refresh_feature_tables(spark: SparkSession, data_dir: str, since: dt.datetime = REFRESHED_SINCE) -> DataFrame:
+    """What the order lines that arrived from ``since`` on add to, change in and remove from the stored feature tables."""
+    tables, folder = InputTables(spark, data_dir), fresh_dir(spark, "refreshed-features")
+    store_state(tables.order_lines(), tables.relationships(), since, folder)
+    earlier, refreshed = refresh_state(tables.order_lines(), tables.relationships(), folder)
+    return changed_rows(state_tables(spark, earlier), state_tables(spark, refreshed))
 
 
 # Reference SQL (DuckDB) of the reports above, over views order_lines and
@@ -395,7 +414,24 @@ _STAGES_COUNTS = " UNION ALL ".join(
     ]
 )
 
+
+
+def _refresh_sql(since: dt.datetime) -> str:
+    """Both full builds, compared row by row."""
+    key = ["client_id", "date"]
+    columns = ["split", *[c for c in merge.MERGED_COLUMNS if c not in key]]
+    earlier = _q(_SPLIT_UNION).replace("FROM order_lines", f"FROM (SELECT * FROM order_lines WHERE ingested_at < TIMESTAMPTZ '{since.isoformat()}')")
+    shown = ", ".join(f"CASE WHEN b.split IS NULL THEN a.{c} ELSE b.{c} END AS {c}" for c in columns)
+    differ = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in columns)
+    return (
+        f"WITH a AS ({earlier}), b AS ({_q(_SPLIT_UNION)}) SELECT CASE WHEN a.split IS NULL THEN 'added' WHEN b.split IS NULL THEN 'removed' ELSE 'changed' END AS change, "
+        f"client_id, date, {shown} FROM a FULL JOIN b USING (client_id, date) WHERE {differ}"
+    )
+
+
 REFERENCE_SQL = {
+    "refresh_feature_tables": _refresh_sql(REFRESHED_SINCE),
+    "sales_fall_sources": _q(fall_sources.SALES_FALL_SOURCES_SQL),
     "cohort_retention": retention.COHORT_RETENTION_SQL,
     "sales_bridge": retention.SALES_BRIDGE_SQL,
     "order_silence": retention.ORDER_SILENCE_SQL,

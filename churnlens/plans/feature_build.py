@@ -133,12 +133,13 @@ class FeatureBuild:
         return daily.periods_from_days(self.days, self.settings.period, keep_span=True)
 
     @cached_property
-    def _labelled_span(self) -> DataFrame:
+    def labelled_with_span(self) -> DataFrame:
+        """Labelled periods of every client, with its first and last order day: all that later stages need of the lines."""
         return labels.label_churn(labels.period_changes(self._panel_span), self.settings.churn_threshold)
 
     @cached_property
     def _top_span(self) -> DataFrame:
-        return labels.top_clients(self._labelled_span, self.settings.n_clients)
+        return labels.top_clients(self.labelled_with_span, self.settings.n_clients)
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -150,7 +151,7 @@ class FeatureBuild:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return self._labelled_span.drop(*self._SPAN)
+        return self.labelled_with_span.drop(*self._SPAN)
 
     @cached_property
     def top(self) -> DataFrame:

@@ -17,6 +17,8 @@ from churnlens.ml import backtest as bt
 from churnlens.ml.boosting import BoostedTrees
 from churnlens.ml.estimators import MeanChangeClassifier, weighted_gbt
 from churnlens.ml.features import assemble_features as assemble
+from churnlens.ml.features import model_input
+from churnlens.ml.reasons import churn_reasons as explain_scores
 from churnlens.operators.merge import FEATURE_COLUMNS
 from churnlens.plans import job
 from churnlens.plans.datasets import feature_build, point_in_time_build
@@ -89,6 +91,14 @@ def value_at_risk_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("position", "client_id", "sales_net", "predicted_churn", "predicted_churn_proba", "value_at_risk")
 
 
+def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature raises or lowers each live client's churn probability."""
+    p = _Prepared(spark, data_dir)
+    weight = ModelSettings().positive_weight
+    model = bt.live_model(p.prepared, p.periods, BoostedTrees(), -1)
+    return explain_scores(model, model_input(p.live, weight), FEATURE_COLUMNS)
+
+
 def _backtest(spark: SparkSession, data_dir: str, window: int) -> DataFrame:
     p = _Prepared(spark, data_dir)
     preds = bt.backtest_predictions(p.prepared, p.periods, BoostedTrees(), [window])
