@@ -15,13 +15,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.storage import stored
 from churnlens.llm.text import add_from_text, byte_values, mixed, words
-from churnlens.session import checkpoint_dir
 
 WINDOW = 13
 ITEM_BLOCK_BYTES = 1 << 21
@@ -155,25 +156,35 @@ def find_benchmark(
     pattern; equal items are all named.  Columns of ``docs`` with these names are
     replaced.
     """
-    schema = "n_words long, {0}hits array<struct<begin:long,end:long>>, {0}items array<string>"
-    found = None
-    for block in _item_blocks(benchmark, item_col, item_text_col):
-        tables = docs.sparkSession.sparkContext.broadcast(pattern_tables(block, window))
-        search = lambda data, starts, tables=tables: _search(tables.value, data, starts)
-        if found is None:
-            found = add_from_text(docs, text_col, schema.format(""), search)
-        else:
-            # One pass at a time holds its tables in the tasks' memory.
-            checkpoint_dir(docs.sparkSession)
-            more = add_from_text(found.checkpoint(), text_col, schema.format("_more_"), search)
-            found = (
-                more.withColumn("hits", F.concat("hits", "_more_hits"))
-                .withColumn("items", F.array_sort(F.array_union("items", "_more_items")))
-                .drop("_more_hits", "_more_items")
-            )
-    if found is None:
-        found = add_from_text(docs, text_col, schema.format(""), lambda data, starts: _search([], data, starts))
-    return found
+    blocks = _item_blocks(benchmark, item_col, item_text_col)
+    first, block = next(blocks, []), next(blocks, None)
+    if block is None:
+        return _search_block(docs, text_col, first, window)
+    # Texts are stored once, with a number for each row.  One block at a time holds its tables in
+    # the tasks' memory, and all after the first write only the rows that they hit.
+    rows = stored(docs.withColumn("_searched_row", F.monotonically_increasing_id()), "searched-texts")
+    hit = []
+    while block is not None:
+        found = _search_block(rows.select("_searched_row", text_col), text_col, block, window).where(F.size("items") > 0)
+        hit.append(stored(found.select("_searched_row", "hits", "items"), "benchmark-hits"))
+        block = next(blocks, None)
+    more = reduce(DataFrame.union, hit).groupBy("_searched_row").agg(
+        F.flatten(F.collect_list("hits")).alias("_more_hits"), F.flatten(F.collect_list("items")).alias("_more_items")
+    )
+    none = F.array()
+    return (
+        _search_block(rows, text_col, first, window)
+        .join(more, "_searched_row", "left")
+        .withColumn("hits", F.concat("hits", F.coalesce("_more_hits", none)))
+        .withColumn("items", F.array_sort(F.array_union("items", F.coalesce("_more_items", none))))
+        .drop("_searched_row", "_more_hits", "_more_items")
+    )
+
+
+def _search_block(docs: DataFrame, text_col: str, items: list[tuple[str, str]], window: int) -> DataFrame:
+    tables = docs.sparkSession.sparkContext.broadcast(pattern_tables(items, window))
+    schema = "n_words long, hits array<struct<begin:long,end:long>>, items array<string>"
+    return add_from_text(docs, text_col, schema, lambda data, starts: _search(tables.value, data, starts))
 
 
 def hit_words() -> "F.Column":

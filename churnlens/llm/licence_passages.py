@@ -8,6 +8,7 @@ text has are then compared with it by the cosine of their TF-IDF vectors.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from importlib.resources import files as package_files
 from typing import NamedTuple
@@ -66,13 +67,6 @@ HEADERS += [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
         " distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
-    (
-        "AGPL-3.0",
-        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc. Everyone is"
-        " permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed. Preamble The"
-        " GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically"
-        " designed to ensure cooperation with the community in the case of network server software.",
-    ),
 ]
 #: Words in a run.
 RUN = 4
@@ -99,7 +93,10 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
 
 def known_texts() -> Known:
     folder = package_files("churnlens.llm") / "licence_texts"
-    texts = HEADERS + [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in sorted(folder.iterdir(), key=lambda f: f.name)]
+    whole = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in sorted(folder.iterdir(), key=lambda f: f.name)}
+    # But for its name, its preamble and section 13, the Affero licence has the words of the GPL.
+    whole["AGPL-3.0"] = re.sub(r"(?i)(gnu)(\s+general\s+public\s+license)", r"\1 Affero\2", whole["GPL-3.0"])
+    texts = HEADERS + [*whole.items()]
     counts, sizes, places = [], [], defaultdict(list)
     for number, (_, text) in enumerate(texts):
         raw = np.frombuffer(text.encode(), np.uint8)
@@ -146,9 +143,12 @@ def _passages(hashes: np.ndarray, hits: list[tuple[int, int]], known: Known, lea
 
 
 def _best(found: list[tuple[float, int, int, int]]) -> list[tuple[float, int]]:
-    """Of passages that overlap the most similar one, the longest of equals."""
+    """Of passages that overlap, the most similar one, and the longest of equals.
+
+    Whole licence texts come before headers, which many of them quote.
+    """
     kept: list[tuple[float, int, int, int]] = []
-    for own in sorted(found, key=lambda f: (-round(f[0], 3), f[2] - f[3], f[1])):
+    for own in sorted(found, key=lambda f: (f[1] < len(HEADERS), -round(f[0], 3), f[2] - f[3], f[1])):
         if all(own[3] <= other[2] or other[3] <= own[2] for other in kept):
             kept.append(own)
     return [(score, number) for score, number, _, _ in kept]

@@ -257,6 +257,11 @@ def _places(plan: list[tuple[tuple[int, ...], int]], length: int) -> dict[str, n
     return {"size": table[:, 0], "rank": table[:, 1], "sequence": table[:, 2], "offset": table[:, 3]}
 
 
+#: Buckets of pieces of one length, and the full pieces that go to one where there are more.
+BUCKETS = 64
+BUCKET_ROWS = 500_000
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -275,12 +280,15 @@ def pack_documents(
     """
     pieces = stored(cut_documents(docs, tokenizer_path, length, id_col, text_col, keep_ids), "pieces")
     # Ranks are given inside buckets of a length, as one length may hold a large share of all pieces.
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("id", "start"), F.lit(64)))
+    # Full pieces, the most common ones where texts are long, get more buckets the more there are.
+    full = F.col("length") == length
+    many = max(BUCKETS, pieces.where(full).count() // BUCKET_ROWS)
+    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("id", "start"), F.when(full, F.lit(many)).otherwise(BUCKETS)))
     counts = bucketed.groupBy("length", "bucket").agg(F.count(F.lit(1)).alias("pieces"))
     histogram = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("pieces").alias("n")).collect()}
     table = docs.sparkSession.sparkContext.broadcast(_places(plan_packing(histogram, length), length))
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most 64 rows per length.
+    # BUCKETS rows per length, and one for every BUCKET_ROWS full pieces.
     offsets = counts.select("length", "bucket", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("before"))
     inside = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("id", "start", "ids_crc32"))
     ranked = bucketed.withColumn("inside", inside).join(F.broadcast(offsets), ["length", "bucket"])
