@@ -62,6 +62,19 @@ def order_line_stream(spark: SparkSession, folder: str, file_glob: str = "order_
     )
 
 
+def order_table_stream(spark: SparkSession, data_dir: str, max_bytes_per_trigger: int = 256 << 20) -> DataFrame:
+    """The files of the table ``order_lines.parquet`` in ``data_dir`` as a stream.
+
+    The table may be one file or a folder of files.  Its path is given as a pattern, as a
+    stream takes a plain path for a folder.
+    """
+    return (
+        spark.readStream.schema(schemas.ORDER_LINES)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
+        .parquet(f"{data_dir.rstrip('/')}/order_lines.parque[t]")
+    )
+
+
 def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = (
@@ -257,7 +270,7 @@ def latest_batch(spark: SparkSession, output: str) -> DataFrame:
 
 def _stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
-    return order_line_stream(spark, data_dir, file_glob="order_lines.parquet")
+    return order_table_stream(spark, data_dir)
 
 
 def stream_order_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,15 @@ def test_stream_matches_sql(spark, odd, name):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("name", sorted(jobs.REFERENCE_SQL))
+def test_table_may_be_a_folder_of_files(spark, odd, name, tmp_path):
+    for table in ("order_lines", "client_relations"):
+        spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    actual = spark_table(getattr(jobs, name)(spark, str(tmp_path)))
+    assert len(actual) > 0
+    assert_same_rows(actual, duck_query(odd, jobs.REFERENCE_SQL[name]))
+
+
 def test_features_across_batches_and_restart_equal_batch_panel(spark, odd):
     import tempfile
 
