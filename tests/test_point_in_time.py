@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.dates import parse_day
 from churnlens.ml import backtest as bt
-from churnlens.operators import lines, retention
+from churnlens.operators import daily, lines, retention
 from churnlens.plans.feature_build import FeatureBuild
 from churnlens.plans.point_in_time import PointInTimeBuild, gains_by_tenth, judged_runs
 from churnlens.settings import ModelSettings
@@ -38,6 +38,12 @@ def test_every_run_equals_a_build_from_what_was_known(build):
         assert_same_rows(spark_table(tables.where(F.col("run_date") == F.lit(run)).select(columns)), spark_table(alone))
 
 
+def test_days_are_not_shuffled_once_runs_are_told_apart(build):
+    panel = daily.periods_from_days(build.days, keep_span=True, also_by=("run_date",))
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
+
+
 def test_a_late_line_changes_later_runs_only(spark, build):
     run = build.runs[8]
     # Made-up late lines for a known client, arriving on the run date itself.
