@@ -58,6 +58,12 @@ class FeatureBuild:
     def coded_relationships(self) -> DataFrame:
         return lines.code_relationships(self.relationships, self.codes)
 
+    @cached_property
+    def _hashed_relationships(self) -> DataFrame:
+        """``coded_relationships`` for joins with lines: tasks hold these rows in a hash table and let the
+        lines pass by.  Sorting the lines instead would take memory for all lines of a hot client."""
+        return self.coded_relationships.hint("shuffle_hash")
+
     @cached_property
     def typed_lines(self) -> DataFrame:
         typed = lines.parse_dates(self.order_lines).where(
@@ -68,7 +74,7 @@ class FeatureBuild:
     @cached_property
     def joined(self) -> DataFrame:
         """Line grain: each typed line once per matching relationship row."""
-        return lines.join_relationships(self.typed_lines, self.coded_relationships).select(
+        return lines.join_relationships(self.typed_lines, self._hashed_relationships).select(
             *lines.LINE_COLUMNS, "quali_relation"
         )
 
@@ -81,7 +87,7 @@ class FeatureBuild:
         """
         gaps = lines.order_gaps(self.order_days.select("client_id", "date_order"))
         gapped = lines.join_order_gaps(self.typed_lines, gaps)
-        return lines.join_relationships(gapped, self.coded_relationships).select(
+        return lines.join_relationships(gapped, self._hashed_relationships).select(
             *lines.LINE_COLUMNS, "quali_relation", "order_time"
         )
 

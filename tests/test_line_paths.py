@@ -25,3 +25,13 @@ def test_channel_counts_without_line_join_equal_joined_counts(spark, odd):
 
     build = datasets.feature_build(spark, odd)
     assert_same_rows(spark_table(datasets.channel_category(spark, odd)), spark_table(lines.channel_category(build.joined)))
+
+
+def test_lines_are_not_sorted_to_meet_their_relationship(spark, odd):
+    build = datasets.feature_build(spark, odd)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = build.joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin [client_id" in plan
