@@ -19,7 +19,7 @@ from churnlens.llm.packing import WordIds, pack_documents, plan_packing
 from churnlens.llm.quality import fit_quality_model, score_quality
 from churnlens.llm.repeats import remove_repeats, repeated_passages
 from churnlens.llm.shards import shard_rows
-from churnlens.llm.similar import _apart, _frequent, keep_one_of_each, similar_documents
+from churnlens.llm.similar import _apart, _candidates, _frequent, keep_one_of_each, similar_documents
 
 # All texts below are made up for the tests.
 RANDOM = random.Random(3)
@@ -84,6 +84,14 @@ def test_near_copies_match_brute_force(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_ngrams_are_shuffled_once(spark):
+    # Made-up sets: 1 and 2 share n-gram 8, and 1 stands twice.
+    sets = spark.createDataFrame([(1, 5, [7, 8]), (2, 6, [8, 9]), (3, 5, [6]), (1, 5, [7, 8]), (None, 0, [])], "key long, n long, first array<long>")
+    found = _candidates(sets)
+    assert sorted(map(tuple, found.collect())) == [(8, 1, 5, 1), (8, 2, 6, 1)]
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_pairs_between_groups_count_all_their_shared_ngrams(spark):
     # Sets 1 and 2 share 11 n-grams, of which 10 are needed; the larger group is that of 1 in six of them, that of 2 in five.
     rows = [(gram, key, 100) for gram in range(11) for key in (1, 2, 3 if gram < 6 else 4)]
