@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from importlib.resources import files as package_files
 
 import numpy as np
@@ -19,7 +20,7 @@ from churnlens.llm.packing import WordIds, pack_documents, plan_packing
 from churnlens.llm.quality import fit_quality_model, score_quality
 from churnlens.llm.repeats import remove_repeats, repeated_passages
 from churnlens.llm.shards import shard_rows
-from churnlens.llm.similar import _apart, _candidates, _frequent, keep_one_of_each, similar_documents
+from churnlens.llm.similar import _apart, _candidates, _frequent, _repeated, keep_one_of_each, similar_documents
 
 # All texts below are made up for the tests.
 RANDOM = random.Random(3)
@@ -344,3 +345,15 @@ def test_members_of_a_large_group_that_differ_from_each_other(spark, monkeypatch
     assert 10 < len(set(group)) < 80
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string").repartition(3)
     assert {row["doc_id"]: row["component_id"] for row in similar_documents(docs).collect()} == dict(enumerate(group))
+
+
+def test_repeated_values_are_found_without_copies_of_all():
+    values = np.random.default_rng(1).integers(0, 2**63, 500_000).astype(np.uint64)
+    values[:7], values[7:9] = 5, 6
+    tracemalloc.start()
+    found, times = _repeated(values, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found.tolist(), times.tolist()) == ([5], [7])
+    assert peak < values.nbytes / 2
+    assert [len(part) for part in _repeated(np.zeros(1, np.uint64), 3)] == [0, 0]
