@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from churnlens.operators import panel
+from churnlens.operators import daily, panel
 from churnlens.plans import datasets
 from frames import assert_same_rows, spark_table
 
@@ -35,3 +35,11 @@ def test_lines_are_not_sorted_to_meet_their_relationship(spark, odd):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin [client_id" in plan
+
+
+def test_each_column_is_reduced_to_its_distinct_values_on_its_own(spark, odd):
+    build = datasets.feature_build(spark, odd)
+    plan = build.panel._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+    kinds = {own.schema["value"].dataType.typeName() for own in daily.line_values(build.typed_lines)}
+    assert kinds == {"string", "long", "date"}
