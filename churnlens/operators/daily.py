@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.arithmetic import amount, is_finite
 from churnlens.functions.periods import period_end
 from churnlens.operators.panel import PANEL_FEATURES
+from churnlens.session import spread
 
 _SETS = {
     "order_channel": "channels",
@@ -85,12 +86,12 @@ def with_value_counts(days: DataFrame, values: list[DataFrame], period: str) ->
     """Day rows with the number of distinct values whose last day in their period it is; null is a value."""
 
     def last(own: DataFrame) -> DataFrame:
-        found = own.groupBy("client_id", period_end("date_order", period).alias("date"), "kind", "value").agg(
-            F.max("date_order").alias("date_order")
-        )
+        dated = spread(own.withColumn("date", period_end("date_order", period)), "client_id", "date", "value")
+        found = dated.groupBy("client_id", "date", "kind", "value").agg(F.max("date_order").alias("date_order"))
         return found.select("client_id", "date_order", "kind")
 
-    counts = reduce(DataFrame.unionByName, map(last, values)).groupBy("client_id", "date_order").agg(
+    # Few values share a last day before they meet, so they are dealt out first and counted afterwards.
+    counts = spread(reduce(DataFrame.unionByName, map(last, values)), "client_id", "date_order").groupBy("client_id", "date_order").agg(
         *[F.count_if(F.col("kind") == kind).alias(name) for kind, name in _COUNTS.items()]
     )
     return days.join(counts, ["client_id", "date_order"], "left")

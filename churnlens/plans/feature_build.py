@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators import daily, labels, lines, merge
-from churnlens.session import checkpoint_dir
+from churnlens.session import checkpoint_dir, spread
 from churnlens.settings import FeatureSettings
 
 
@@ -104,7 +104,7 @@ class FeatureBuild:
         return known.groupBy("client_id").agg(F.min("quali_relation").alias("quali_relation"))
 
     def _of_joined_lines(self, per_day: DataFrame) -> DataFrame:
-        joined = per_day.join(self.relation_rows, "client_id", "inner")
+        joined = spread(per_day, "client_id").join(self.relation_rows, "client_id", "inner")
         return daily.with_multiplicity(joined, "_k").drop("_k")
 
     @cached_property

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +35,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
     return spark
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt out by ``columns`` over all of the session's shuffle partitions.
+
+    Adaptive execution would merge these up to a fixed number of compressed bytes, which
+    may be many times as much in the hash tables and sorts of a task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting a local one only in local mode."""
     sc = spark.sparkContext

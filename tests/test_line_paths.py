@@ -43,3 +43,8 @@ def test_each_column_is_reduced_to_its_distinct_values_on_its_own(spark, odd):
     assert "Generate" not in plan
     kinds = {own.schema["value"].dataType.typeName() for own in daily.line_values(build.typed_lines)}
     assert kinds == {"string", "long", "date"}
+
+
+def test_day_rows_are_spread_over_all_partitions(spark, odd):
+    days = datasets.feature_build(spark, odd).days
+    assert days.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
