@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.dates import parse_day
 from churnlens.ml import backtest as bt
-from churnlens.operators import daily, lines, retention
+from churnlens.operators import daily, labels, lines, retention
 from churnlens.plans.feature_build import FeatureBuild
 from churnlens.plans.point_in_time import PointInTimeBuild, gains_by_tenth, judged_runs, with_known_run
 from churnlens.settings import ModelSettings
@@ -130,3 +130,12 @@ def test_a_line_is_known_from_the_first_run_after_order_and_arrival(spark):
     # The text is read before runs are compared, not once for each run.
     plan = known._jdf.queryExecution().optimizedPlan().toString()
     assert not any("RLIKE" in line.partition("lambdafunction")[2] for line in plan.splitlines())
+
+
+def test_the_cut_keeps_all_top_clients_and_few_others(spark):
+    sales = [float("nan"), float("inf"), float("-inf"), None, 0.0, *[float(i * i - 50) for i in range(95)]]
+    rows = spark.createDataFrame([(group, i, x) for group in (1, 2) for i, x in enumerate(sales)], "run int, client_id long, sales_net double")
+    for n in (2, 10, 99):
+        kept = labels.above_cut(rows, n, ("run",))
+        assert_same_rows(spark_table(labels.top_clients(kept, n, by=("run",))), spark_table(labels.top_clients(rows, n, by=("run",))))
+    assert labels.above_cut(rows, 10, ("run",)).count() < 40
