@@ -6,11 +6,14 @@ import os
 import random
 import re
 import tracemalloc
+import weakref
 from importlib.resources import files as package_files
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from churnlens.llm import similar
 from churnlens.llm.contamination import contaminated, find_benchmark, hit_words
 from churnlens.llm.html_text import extract_text, render
 from churnlens.llm.language import codewords, fit_language_model, identify_language
@@ -20,7 +23,7 @@ from churnlens.llm.packing import WordIds, pack_documents, plan_packing
 from churnlens.llm.quality import fit_quality_model, score_quality
 from churnlens.llm.repeats import remove_repeats, repeated_passages
 from churnlens.llm.shards import shard_rows
-from churnlens.llm.similar import _apart, _candidates, _frequent, _repeated, keep_one_of_each, similar_documents
+from churnlens.llm.similar import _apart, _candidates, _end_to_end, _frequent, _repeated, _shingles, keep_one_of_each, similar_documents
 
 # All texts below are made up for the tests.
 RANDOM = random.Random(3)
@@ -357,3 +360,22 @@ def test_repeated_values_are_found_without_copies_of_all():
     assert (found.tolist(), times.tolist()) == ([5], [7])
     assert peak < values.nbytes / 2
     assert [len(part) for part in _repeated(np.zeros(1, np.uint64), 3)] == [0, 0]
+
+
+def test_ngrams_of_a_batch_are_held_once(monkeypatch):
+    texts = pa.array(["a", None, "", "a b c d e f g", " b ", *(" ".join("xyz"[: i % 3 + 1] * (i % 9)) for i in range(50))])
+    for column in (texts, texts.slice(3), texts.slice(1, 2), texts[:0]):
+        assert _end_to_end(column).tolist() == [gram for own in _shingles(column) for gram in own.tolist()]
+
+    seen = []
+
+    def watched(column):
+        for own in _shingles(column):
+            own = own.copy()
+            seen.append(weakref.ref(own))
+            yield own
+            del own
+            assert sum(ref() is not None for ref in seen) <= 1
+
+    monkeypatch.setattr(similar, "_shingles", watched)
+    assert len(_end_to_end(texts)) > 50 and len(seen) == len(texts)
